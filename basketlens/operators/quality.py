@@ -182,8 +182,8 @@ r AS (
     FROM records
 ),
 q AS (
-    SELECT list_filter(toks, t -> {_TOKEN_VALID}) AS ok,
-           list_filter(toks, t -> t <> '' AND NOT ({_TOKEN_VALID})) AS bad, r.*
+    SELECT list_filter(toks, lambda t: {_TOKEN_VALID}) AS ok,
+           list_filter(toks, lambda t: t <> '' AND NOT ({_TOKEN_VALID})) AS bad, r.*
     FROM r
 )
 SELECT uid AS transaction_uid, 'bad_date' AS reason, purchase_date AS detail FROM q
