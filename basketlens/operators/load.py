@@ -58,12 +58,14 @@ def read_product_category(product_map: DataFrame) -> DataFrame:
 def receipt_records(receipts: DataFrame) -> DataFrame:
     """One row per record of a ``*_Tran.csv`` file.
 
-    Rows equal in ``(source_file, line_no)`` are copies, so deduplicating on the
-    key alone is exact and hashes only the two key columns.
+    Rows equal in ``(source_file, line_no)`` are copies (equal in every column),
+    so a distinct over the rows is exact. Hash-partitioning on the key first
+    makes the distinct a local hash aggregate (no sort, no second exchange) and
+    leaves the records partitioned by ``(source_file, line_no)``, which later
+    per-basket groupings reuse.
     """
-    return receipts.filter(F.col("source_file").endswith(RECEIPT_FILE_SUFFIX)).dropDuplicates(
-        ["source_file", "line_no"]
-    )
+    receipt_rows = receipts.filter(F.col("source_file").endswith(RECEIPT_FILE_SUFFIX))
+    return receipt_rows.repartition("source_file", "line_no").distinct()
 
 
 def transaction_uid(source_file, line_no):

@@ -30,6 +30,8 @@ DEFAULT_TOP_N = 10
 # Decimals kept of customer scores before ranking, so float summation order
 # cannot change the ranking.
 SCORE_DECIMALS = 9
+# Customer partitions per executor core when scoring customer recommendations.
+PARTITIONS_PER_CORE = 4
 
 
 def item_support(items: DataFrame, min_item_support: int = DEFAULT_MIN_ITEM_SUPPORT) -> DataFrame:
@@ -94,9 +96,12 @@ def recommendation_edges(pairs: DataFrame, support: DataFrame, broadcast_rows: i
     Confidence divides baskets with both by units of the base product.
     """
     both_ways = pairs.select(
-        F.col("a").alias("base_product_id"), F.col("b").alias("product_id"), "support"
-    ).unionByName(
-        pairs.select(F.col("b").alias("base_product_id"), F.col("a").alias("product_id"), "support")
+        F.inline(
+            F.array(
+                F.struct(F.col("a").alias("base_product_id"), F.col("b").alias("product_id"), "support"),
+                F.struct(F.col("b").alias("base_product_id"), F.col("a").alias("product_id"), "support"),
+            )
+        )
     )
     units = broadcast_if_small(
         support.select(F.col("product_id").alias("base_product_id"), F.col("units").alias("base_units")),
@@ -135,26 +140,48 @@ def customer_recommendations(
     """For every customer, the ``top`` products not yet bought, scored by the sum
     of confidences (and supports) from the products they own.
 
-    Scores are aggregated per (customer, candidate) right after the join, with
-    a map-side partial step; owned candidates are removed from the aggregate,
-    not from the raw join output. Adaptive execution splits hot products on the
-    join if the edge table is too large to broadcast.
+    The deduplicated (customer, product) table is hash-partitioned by customer
+    and the edges are broadcast when a count proves them small. The join then
+    keeps the customer partitioning, and the score aggregate, the removal of
+    owned candidates (owned products enter the same aggregate as marked rows)
+    and the per-customer top-n all run on it without another exchange: the
+    join output, the largest intermediate, is never shuffled. The walk-in
+    customer's rows are bounded by the number of edges.
     """
-    owned = owned_products(items)
+    spark = items.sparkSession
+    parts = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * PARTITIONS_PER_CORE
+    )
+    # An explicit partition count keeps adaptive execution from merging these
+    # partitions: the table is small, but each row fans out to many scores.
+    owned = owned_products(items).repartition(parts, "customer_id")
     links = broadcast_if_small(
-        edges.select(F.col("base_product_id").alias("product_id"), F.col("product_id").alias("candidate"), "support", "confidence"),
+        edges.select(
+            F.col("base_product_id").alias("product_id"), F.col("product_id").alias("candidate"), "support", "confidence"
+        ),
         broadcast_rows,
     )
+    reached = owned.join(links, "product_id").select(
+        "customer_id", "candidate", "confidence", "support", F.lit(False).alias("is_owned")
+    )
+    marks = owned.select(
+        "customer_id",
+        F.col("product_id").alias("candidate"),
+        F.lit(0.0).alias("confidence"),
+        F.lit(0).cast("long").alias("support"),
+        F.lit(True).alias("is_owned"),
+    )
     scored = (
-        owned.join(links, "product_id")
+        reached.unionByName(marks)
         .groupBy("customer_id", "candidate")
-        .agg(F.sum("confidence").alias("score"), F.sum("support").alias("support"))
+        .agg(
+            F.sum("confidence").alias("score"),
+            F.sum("support").alias("support"),
+            F.max("is_owned").alias("is_owned"),
+        )
+        .filter(~F.col("is_owned"))
     )
-    fresh = scored.join(
-        owned.select("customer_id", F.col("product_id").alias("candidate")),
-        ["customer_id", "candidate"],
-        "left_anti",
-    ).select(
+    fresh = scored.select(
         "customer_id",
         F.col("candidate").alias("product_id"),
         F.col("support").cast("long").alias("support"),

@@ -390,9 +390,10 @@ def pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _edges(items: DataFrame) -> DataFrame:
-    support = recommend.item_support(items)
+    """Recommendation edges, persisted: both recommenders read them twice."""
+    support = recommend.item_support(items).persist()
     pairs = recommend.pair_counts(recommend.frequent_baskets(items, support))
-    return recommend.recommendation_edges(pairs, support)
+    return recommend.recommendation_edges(pairs, support).persist()
 
 
 def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
