@@ -52,7 +52,12 @@ def read_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_basket_dataset(data: BasketData, out_dir: str) -> dict[str, DataFrame]:
-    """Store the four loaded tables under ``out_dir``; return them read back."""
+    """Store the four loaded tables under ``out_dir``; return them read back.
+
+    Transactions and items are persisted first, so the record deduplication
+    runs once for all four writes.
+    """
+    data = data.persisted()
     return {
         "categories": write_table(data.categories, os.path.join(out_dir, "categories")),
         "product_category": write_table(data.product_category, os.path.join(out_dir, "product_category")),
