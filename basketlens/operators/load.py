@@ -55,6 +55,12 @@ def read_product_category(product_map: DataFrame) -> DataFrame:
     )
 
 
+def single_category_map(product_category: DataFrame) -> DataFrame:
+    """One row per product, with its smallest category id (opt-in: removes the
+    catalog fan-out that makes a doubly mapped product count twice)."""
+    return product_category.groupBy("product_id").agg(F.min("category_id").alias("category_id"))
+
+
 def receipt_records(receipts: DataFrame) -> DataFrame:
     """One row per record of a ``*_Tran.csv`` file.
 

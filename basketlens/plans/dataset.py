@@ -28,9 +28,15 @@ class BasketData:
         product_map: DataFrame,
         category_names: DataFrame,
         broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+        single_category: bool = False,
     ) -> "BasketData":
+        """Load the raw tables. By default every catalog row of a product counts
+        (a product mapped twice counts twice in unit metrics, as the catalog
+        says); ``single_category`` keeps only each product's smallest category id."""
         categories = load.read_categories(category_names)
         product_category = load.read_product_category(product_map)
+        if single_category:
+            product_category = load.single_category_map(product_category)
         transactions = load.read_transactions(receipts)
         items = load.attach_categories(
             load.explode_units(transactions), product_category, categories, broadcast_rows
@@ -39,7 +45,11 @@ class BasketData:
 
     @classmethod
     def from_dir(
-        cls, spark: SparkSession, base_dir: str, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+        cls,
+        spark: SparkSession,
+        base_dir: str,
+        broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+        single_category: bool = False,
     ) -> "BasketData":
         """Build the dataset from the raw Parquet tables under ``base_dir``."""
         return cls.from_raw(
@@ -47,6 +57,7 @@ class BasketData:
             tables.read_product_map(spark, base_dir),
             tables.read_category_names(spark, base_dir),
             broadcast_rows,
+            single_category,
         )
 
     def persisted(self) -> "BasketData":

@@ -497,3 +497,43 @@ def publish_results(spark: SparkSession, base_dir: str, root: str | None = None)
             job(spark, base_dir).write.mode("overwrite").format("parquet").saveAsTable(name)
             counts.append((schema, table, spark.table(name).count()))
     return spark.createDataFrame(counts, "schema_name string, table_name string, row_count bigint")
+
+
+def refresh_results(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Reload everything and return the dashboard's result tables by name.
+
+    The loaded transactions and items are persisted once and shared by all
+    results, so the raw receipts are read and deduplicated a single time.
+    """
+    d = _data(spark, base_dir).persisted()
+    tx_day = patterns.transactions_per_day(d.transactions)
+    units_day = patterns.units_per_day(d.items)
+    units = customers.customer_units(d.items)
+    features = customers.customer_features(d.transactions, d.items)
+    top = kpis.top_categories(d.items)
+    stats = customers.boxplot_stats(units)
+    matrix = customers.feature_correlation(features)
+    histogram = patterns.frequency_histogram(spark, d.transactions)
+    profile = patterns.weekday_profile(d.transactions, d.items)
+    return {
+        "kpi_summary": kpis.kpi_summary(d.transactions, d.items),
+        "top_products": kpis.top_products(d.items),
+        "top_customers": kpis.top_customers(d.transactions),
+        "top_categories": top,
+        "category_share": kpis.category_share(top),
+        "uncategorized_share": kpis.uncategorized_share(top),
+        "transactions_per_day": tx_day,
+        "units_per_day": units_day,
+        "series_downsample": patterns.series_downsample(tx_day, units_day),
+        "weekday_profile": profile,
+        "weekday_intensity": patterns.weekday_intensity(profile),
+        "store_activity": patterns.store_activity(d.transactions, d.items),
+        "frequency_histogram": histogram,
+        "frequency_mode": patterns.frequency_mode(histogram),
+        "customer_units": units,
+        "customer_features": features,
+        "boxplot_stats": stats,
+        "boxplot_outliers": customers.boxplot_outliers(units, stats),
+        "feature_correlation": matrix,
+        "correlation_cells": customers.correlation_cells(matrix),
+    }

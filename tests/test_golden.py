@@ -190,3 +190,24 @@ def test_empty_input_keeps_schema(spark):
     ]
     assert kpis.top_products(data.items).count() == 0
     assert customers.boxplot_stats(customers.customer_units(data.items)).count() == 0
+
+
+def test_single_category_option_removes_fan_out(spark):
+    data = BasketData.from_raw(
+        receipts_df(spark, RECEIPTS),
+        product_map_df(spark, PRODUCT_MAP),
+        category_names_df(spark, CATEGORY_NAMES),
+        single_category=True,
+    )
+    assert data.items.count() == 15
+    assert rows(kpis.product_units(data.items).filter("product_id = 30"), "units") == [(2,)]
+
+
+def test_refresh_results_share_one_load(spark, data_dir):
+    import os
+
+    from basketlens.plans import jobs
+
+    results = jobs.refresh_results(spark, os.path.join(data_dir, "sf0.001"))
+    assert results["kpi_summary"].count() == 1
+    assert results["top_products"].collect() == jobs.top_products(spark, os.path.join(data_dir, "sf0.001")).collect()
