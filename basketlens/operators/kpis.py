@@ -41,11 +41,27 @@ def kpi_summary(transactions: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _units_and_least_name(items: DataFrame) -> DataFrame:
+    """Units and least category name of every sold product.
+
+    A minimum over strings cannot use a hash aggregate, so units are first
+    hash-aggregated per (product, name); the string minimum then runs over that
+    small result instead of sorting every item row.
+    """
+    per_name = items.groupBy("product_id", "category_name").agg(F.count(F.lit(1)).alias("units"))
+    return per_name.groupBy("product_id").agg(
+        F.sum("units").alias("units"), F.min("category_name").alias("name")
+    )
+
+
+def _label(product_id, name):
+    return F.format_string("Product %d (%s)", product_id, name)
+
+
 def product_labels(items: DataFrame) -> DataFrame:
     """``Product <id> (<least category name>)`` for every sold product."""
-    return items.groupBy("product_id").agg(F.min("category_name").alias("name")).select(
-        "product_id",
-        F.format_string("Product %d (%s)", F.col("product_id"), F.col("name")).alias("label"),
+    return _units_and_least_name(items).select(
+        "product_id", _label(F.col("product_id"), F.col("name")).alias("label")
     )
 
 
@@ -72,15 +88,12 @@ def product_units(items: DataFrame) -> DataFrame:
 
 def top_products(items: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with most units, labelled with their least category name."""
-    per_product = items.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("units"), F.min("category_name").alias("name")
-    )
-    ranked = top_n(per_product, n, [F.desc("units"), F.asc("product_id")])
+    ranked = top_n(_units_and_least_name(items), n, [F.desc("units"), F.asc("product_id")])
     return ranked.select(
         "rank",
         "product_id",
-        "units",
-        F.format_string("Product %d (%s)", F.col("product_id"), F.col("name")).alias("label"),
+        F.col("units").cast("long").alias("units"),
+        _label(F.col("product_id"), F.col("name")).alias("label"),
     )
 
 

@@ -64,14 +64,15 @@ def single_category_map(product_category: DataFrame) -> DataFrame:
 def receipt_records(receipts: DataFrame) -> DataFrame:
     """One row per record of a ``*_Tran.csv`` file.
 
-    Rows equal in ``(source_file, line_no)`` are copies (equal in every column),
-    so a distinct over the rows is exact. Hash-partitioning on the key first
-    makes the distinct a local hash aggregate (no sort, no second exchange) and
-    leaves the records partitioned by ``(source_file, line_no)``, which later
-    per-basket groupings reuse.
+    Rows equal in ``(source_file, line_no)`` are copies, so deduplicating on
+    the key alone is exact, and columns a query does not use are pruned from
+    the scan. The records are hash-partitioned on the key first, so the
+    deduplication needs no second exchange (duplicates are rare, so a map-side
+    partial step would save nothing) and its output stays partitioned by
+    ``(source_file, line_no)``, which later per-basket groupings reuse.
     """
     receipt_rows = receipts.filter(F.col("source_file").endswith(RECEIPT_FILE_SUFFIX))
-    return receipt_rows.repartition("source_file", "line_no").distinct()
+    return receipt_rows.repartition("source_file", "line_no").dropDuplicates(["source_file", "line_no"])
 
 
 def transaction_uid(source_file, line_no):
