@@ -186,7 +186,7 @@ def category_boxplot(items: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables.
+# DuckDB SQL of the results over the raw tables, for the tests.
 # ---------------------------------------------------------------------------
 
 CUSTOMER_UNITS_SQL = loaded_sql(

@@ -198,7 +198,7 @@ def top_products_per_category(items: DataFrame, n: int = 10) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables.
+# DuckDB SQL of the results over the raw tables, for the tests.
 # ---------------------------------------------------------------------------
 
 KPI_SUMMARY_SQL = loaded_sql(

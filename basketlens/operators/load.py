@@ -158,8 +158,7 @@ def public_items(items: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the loaded tables, used by the tests as an oracle.
-# The raw tables are registered as views under their own names.
+# DuckDB SQL of the loaded tables, for the tests. The raw tables are views under their own names.
 # ---------------------------------------------------------------------------
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketlens.functions.numeric import round_half_even, safe_ratio
 from basketlens.operators.common import attach_single_row, top_n
@@ -350,7 +349,7 @@ def new_customers_per_day(transactions: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables.
+# DuckDB SQL of the results over the raw tables, for the tests.
 # ---------------------------------------------------------------------------
 
 _DAY_NAMES_SQL = "[" + ", ".join(f"'{n}'" for n in DAY_NAMES) + "]"

@@ -65,7 +65,9 @@ def quarantine_bad_receipts(receipts: DataFrame) -> DataFrame:
 
 
 def skipped_files(receipts: DataFrame) -> DataFrame:
-    """Rows of files that are not finished receipt files, per file name."""
+    """Rows of files that are not finished receipt files (``*_Tran.csv``), per
+    file name: unfinished uploads and stray files, reported apart from the
+    loaded data."""
     return (
         receipts.filter(~F.col("source_file").endswith(RECEIPT_FILE_SUFFIX))
         .groupBy("source_file")
@@ -163,7 +165,7 @@ def file_arrival_lag(transactions: DataFrame, landing_log: DataFrame) -> DataFra
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables.
+# DuckDB SQL of the results over the raw tables, for the tests.
 # ---------------------------------------------------------------------------
 
 _TOKEN_VALID = f"({_sql_whole_number('t')}) IS NOT NULL"
@@ -258,3 +260,9 @@ JOIN (SELECT file_name, min(arrived_at) AS first_arrival,
       FROM landing_log GROUP BY file_name) l ON l.file_name = t.source_file
 """
 )
+
+SKIPPED_RECEIPT_FILES_SQL = f"""
+SELECT source_file, CAST(count(*) AS BIGINT) AS rows
+FROM receipts WHERE NOT ends_with(source_file, '{RECEIPT_FILE_SUFFIX}')
+GROUP BY source_file
+"""

@@ -200,7 +200,7 @@ def category_cooccurrence(items: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, at the default parameters.
+# DuckDB SQL of the results at the default parameters, for the tests.
 # ---------------------------------------------------------------------------
 
 _PAIRS_SQL = f""",

@@ -83,6 +83,10 @@ def quarantine_bad_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(quality.quarantine_bad_receipts(receipts), os.path.join(out, "quarantine"))
 
 
+def skipped_receipt_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.skipped_files(tables.read_receipts(spark, base_dir))
+
+
 def file_ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _data(spark, base_dir)
     return quality.file_ingest_summary(d.transactions, patterns.basket_sizes(d.transactions, d.items))
