@@ -57,3 +57,30 @@ def basket_key() -> list[str]:
     exploded items need no second shuffle.
     """
     return ["source_file", "transaction_id"]
+
+
+def global_rank(df: DataFrame, key: str, rank_col: str = "rank") -> DataFrame:
+    """Number rows 1, 2, ... in ascending order of a unique ``key`` without
+    gathering them in one task.
+
+    Rows are range-partitioned and sorted on the key, so partition ``i`` holds
+    keys below those of partition ``i + 1``. Each row's position within its
+    partition comes from ``monotonically_increasing_id`` (partition index in
+    the upper bits, row index in the lower 33 bits); a partition's offset is
+    the number of rows in the partitions before it, from a per-partition count
+    that has one row per partition.
+    """
+    ordered = (
+        df.repartitionByRange(key)
+        .sortWithinPartitions(key)
+        .withColumn("_row_id", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_row_id"), 33))
+        .persist()
+    )
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_row_id") - F.shiftleft(F.col("_part"), 33)
+    return ordered.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_offset") + local + 1).cast("int").alias(rank_col)
+    )

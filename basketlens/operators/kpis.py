@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import round_half_up, safe_ratio
-from basketlens.operators.common import UNCATEGORIZED, attach_single_row, top_n
+from basketlens.operators.common import UNCATEGORIZED, attach_single_row, global_rank, top_n
 from basketlens.operators.load import loaded_sql
 
 
@@ -67,18 +67,13 @@ def product_labels(items: DataFrame) -> DataFrame:
 
 def distinct_products(items: DataFrame) -> DataFrame:
     """Sold products numbered in ascending id order."""
-    ids = items.select("product_id").distinct()
-    return ids.select(
-        "product_id", F.row_number().over(Window.orderBy("product_id")).alias("rank")
-    )
+    return global_rank(items.select("product_id").distinct(), "product_id")
 
 
 def distinct_customers(transactions: DataFrame) -> DataFrame:
     """Known customers (empty baskets included) numbered in byte order of the id."""
     ids = transactions.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
-    return ids.select(
-        "customer_id", F.row_number().over(Window.orderBy("customer_id")).alias("rank")
-    )
+    return global_rank(ids, "customer_id")
 
 
 def product_units(items: DataFrame) -> DataFrame:

@@ -211,3 +211,11 @@ def test_refresh_results_share_one_load(spark, data_dir):
     results = jobs.refresh_results(spark, os.path.join(data_dir, "sf0.001"))
     assert results["kpi_summary"].count() == 1
     assert results["top_products"].collect() == jobs.top_products(spark, os.path.join(data_dir, "sf0.001")).collect()
+
+
+def test_global_rank_over_many_partitions(spark):
+    from basketlens.operators.common import global_rank
+
+    keys = spark.range(5000).select((F.col("id") * 7919 % 5003).cast("string").alias("k")).repartition(13)
+    ranked = global_rank(keys, "k").collect()
+    assert sorted((r.rank, r.k) for r in ranked) == list(enumerate(sorted(r.k for r in ranked), start=1))
