@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.operators import scoring
 from basketlens.operators.common import DEFAULT_BROADCAST_ROWS, broadcast_if_small, top_n
 from basketlens.operators.load import loaded_sql
 
@@ -32,6 +33,9 @@ DEFAULT_TOP_N = 10
 SCORE_DECIMALS = 9
 # Customer partitions per executor core when scoring customer recommendations.
 PARTITIONS_PER_CORE = 4
+# Edges broadcast at most as sparse rows for in-task customer scoring
+# (about 20 bytes each); larger edge tables are joined instead.
+EDGE_BROADCAST_ROWS = 10_000_000
 
 
 def item_support(items: DataFrame, min_item_support: int = DEFAULT_MIN_ITEM_SUPPORT) -> DataFrame:
@@ -136,25 +140,47 @@ def customer_recommendations(
     edges: DataFrame,
     top: int = DEFAULT_TOP_N,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    edge_broadcast_rows: int = EDGE_BROADCAST_ROWS,
 ) -> DataFrame:
     """For every customer, the ``top`` products not yet bought, scored by the sum
     of confidences (and supports) from the products they own.
 
     The deduplicated (customer, product) table is hash-partitioned by customer
-    and the edges are broadcast when a count proves them small. The join then
-    keeps the customer partitioning, and the score aggregate, the removal of
-    owned candidates (owned products enter the same aggregate as marked rows)
-    and the per-customer top-n all run on it without another exchange: the
-    join output, the largest intermediate, is never shuffled. The walk-in
-    customer's rows are bounded by the number of edges.
+    (an explicit partition count keeps adaptive execution from merging these
+    small partitions whose rows fan out to many scores). When a count proves
+    the edge table small, it is broadcast as sparse rows and each task sums its
+    customers' rows in place (``scoring``); otherwise the edges are joined and
+    the score aggregate, the removal of owned candidates and the top-n run on
+    the customer partitioning without another exchange. Scores are rounded and
+    ranked by Spark in both cases.
     """
     spark = items.sparkSession
     parts = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * PARTITIONS_PER_CORE
     )
-    # An explicit partition count keeps adaptive execution from merging these
-    # partitions: the table is small, but each row fans out to many scores.
     owned = owned_products(items).repartition(parts, "customer_id")
+    if edges.limit(edge_broadcast_rows + 1).count() <= edge_broadcast_rows:
+        adjacency = scoring.build_adjacency(
+            edges.select("base_product_id", "product_id", "support", "confidence").toPandas()
+        )
+        shared = spark.sparkContext.broadcast(adjacency)
+        raw = owned.sortWithinPartitions("customer_id").mapInPandas(
+            scoring.score_partitions(shared, top), scoring.OUTPUT_SCHEMA
+        )
+        fresh = raw.select(
+            "customer_id", "product_id", "support", F.round("raw_score", SCORE_DECIMALS).alias("score")
+        )
+    else:
+        fresh = _joined_scores(owned, edges, broadcast_rows)
+    ranked = top_n(
+        fresh, top, [F.desc("score"), F.desc("support"), F.asc("product_id")], ["customer_id"]
+    )
+    return ranked.select("customer_id", "rank", "product_id", "support", "score")
+
+
+def _joined_scores(owned: DataFrame, edges: DataFrame, broadcast_rows: int) -> DataFrame:
+    """Scores of unowned candidates by joining owned products to the edges;
+    owned products enter the same aggregate as marked rows."""
     links = broadcast_if_small(
         edges.select(
             F.col("base_product_id").alias("product_id"), F.col("product_id").alias("candidate"), "support", "confidence"
@@ -181,16 +207,12 @@ def customer_recommendations(
         )
         .filter(~F.col("is_owned"))
     )
-    fresh = scored.select(
+    return scored.select(
         "customer_id",
         F.col("candidate").alias("product_id"),
         F.col("support").cast("long").alias("support"),
         F.round("score", SCORE_DECIMALS).alias("score"),
     )
-    ranked = top_n(
-        fresh, top, [F.desc("score"), F.desc("support"), F.asc("product_id")], ["customer_id"]
-    )
-    return ranked.select("customer_id", "rank", "product_id", "support", "score")
 
 
 def category_cooccurrence(items: DataFrame) -> DataFrame:

@@ -219,3 +219,15 @@ def test_global_rank_over_many_partitions(spark):
     keys = spark.range(5000).select((F.col("id") * 7919 % 5003).cast("string").alias("k")).repartition(13)
     ranked = global_rank(keys, "k").collect()
     assert sorted((r.rank, r.k) for r in ranked) == list(enumerate(sorted(r.k for r in ranked), start=1))
+
+
+def test_customer_scoring_paths_agree(spark, data_dir):
+    import os
+
+    from basketlens.plans import jobs
+
+    items = BasketData.from_dir(spark, os.path.join(data_dir, "sf0.001")).items
+    edges = jobs._edges(items)
+    sparse = recommend.customer_recommendations(items, edges).collect()
+    joined = recommend.customer_recommendations(items, edges, edge_broadcast_rows=0).collect()
+    assert sorted(map(tuple, sparse)) == sorted(map(tuple, joined))
