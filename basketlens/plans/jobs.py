@@ -482,23 +482,27 @@ MODEL_TABLES = {
 }
 
 
-def publish_results(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def publish_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store metric tables in schema ``analitica`` and model results in schema
-    ``ml_resultados``, replacing earlier contents; report stored row counts.
+    ``ml_resultados``; report the stored row counts, read back.
 
-    The schemas are created under ``root`` (default: the shared folder), so the
-    tables live on storage every executor can reach.
+    Each run writes its tables to a new folder under the shared folder and
+    points the catalog tables at it (drop, then create over the new location),
+    so a rerun replaces every table's contents and never appends to them.
     """
     from basketlens.session import shared_dir
 
-    root = root or os.path.join(shared_dir(spark), "published")
+    run = new_run_dir(spark, "published")
     counts = []
     for schema, jobs_by_table in ((METRICS_SCHEMA, METRIC_TABLES), (MODELS_SCHEMA, MODEL_TABLES)):
-        location = os.path.join(root, f"{schema}.db")
+        location = os.path.join(shared_dir(spark), "published", f"{schema}.db")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{location}'")
         for table, job in jobs_by_table.items():
+            path = os.path.join(run, schema, table)
+            job(spark, base_dir).write.parquet(path)
             name = f"{schema}.{table}"
-            job(spark, base_dir).write.mode("overwrite").format("parquet").saveAsTable(name)
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
             counts.append((schema, table, spark.table(name).count()))
     return spark.createDataFrame(counts, "schema_name string, table_name string, row_count bigint")
 

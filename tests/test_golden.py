@@ -231,3 +231,16 @@ def test_customer_scoring_paths_agree(spark, data_dir):
     sparse = recommend.customer_recommendations(items, edges).collect()
     joined = recommend.customer_recommendations(items, edges, edge_broadcast_rows=0).collect()
     assert sorted(map(tuple, sparse)) == sorted(map(tuple, joined))
+
+
+def test_publish_replaces_on_rerun(spark, data_dir):
+    import os
+
+    from basketlens.plans import jobs
+
+    base = os.path.join(data_dir, "sf0.001")
+    first = {(r.schema_name, r.table_name): r.row_count for r in jobs.publish_results(spark, base).collect()}
+    second = {(r.schema_name, r.table_name): r.row_count for r in jobs.publish_results(spark, base).collect()}
+    assert first == second and len(first) == 17
+    assert spark.table("analitica.kpi_summary").count() == 1
+    assert second[("ml_resultados", "customer_recommendations")] == jobs.customer_recommendations(spark, base).count()
