@@ -6,6 +6,7 @@ folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,27 @@ from basketlens.session import new_run_dir
 from basketlens.sources import tables
 
 
+_SHARED_LOADS: dict[tuple[int, str], BasketData] = {}
+
+
 def _data(spark: SparkSession, base_dir: str) -> BasketData:
-    return BasketData.from_dir(spark, base_dir)
+    shared = _SHARED_LOADS.get((id(spark), base_dir))
+    return shared if shared is not None else BasketData.from_dir(spark, base_dir)
+
+
+@contextmanager
+def shared_load(spark: SparkSession, base_dir: str):
+    """Within the block, every job on ``base_dir`` uses one persisted load, so
+    the receipts are read and deduplicated once for many result tables."""
+    key = (id(spark), base_dir)
+    data = BasketData.from_dir(spark, base_dir).persisted()
+    _SHARED_LOADS[key] = data
+    try:
+        yield data
+    finally:
+        _SHARED_LOADS.pop(key, None)
+        data.transactions.unpersist()
+        data.items.unpersist()
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -494,16 +514,17 @@ def publish_results(spark: SparkSession, base_dir: str) -> DataFrame:
 
     run = new_run_dir(spark, "published")
     counts = []
-    for schema, jobs_by_table in ((METRICS_SCHEMA, METRIC_TABLES), (MODELS_SCHEMA, MODEL_TABLES)):
-        location = os.path.join(shared_dir(spark), "published", f"{schema}.db")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{location}'")
-        for table, job in jobs_by_table.items():
-            path = os.path.join(run, schema, table)
-            job(spark, base_dir).write.parquet(path)
-            name = f"{schema}.{table}"
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-            counts.append((schema, table, spark.table(name).count()))
+    with shared_load(spark, base_dir):
+        for schema, jobs_by_table in ((METRICS_SCHEMA, METRIC_TABLES), (MODELS_SCHEMA, MODEL_TABLES)):
+            location = os.path.join(shared_dir(spark), "published", f"{schema}.db")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{location}'")
+            for table, job in jobs_by_table.items():
+                path = os.path.join(run, schema, table)
+                job(spark, base_dir).write.parquet(path)
+                name = f"{schema}.{table}"
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+                spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+                counts.append((schema, table, spark.table(name).count()))
     return spark.createDataFrame(counts, "schema_name string, table_name string, row_count bigint")
 
 
