@@ -147,30 +147,21 @@ def customer_recommendations(
 
     The deduplicated (customer, product) table is hash-partitioned by customer
     (an explicit partition count keeps adaptive execution from merging these
-    small partitions whose rows fan out to many scores). When a count proves
-    the edge table small, it is broadcast as sparse rows and each task sums its
-    customers' rows in place (``scoring``); otherwise the edges are joined and
-    the score aggregate, the removal of owned candidates and the top-n run on
-    the customer partitioning without another exchange. Scores are rounded and
-    ranked by Spark in both cases.
+    small partitions whose rows fan out to many scores). The edges are split
+    into blocks of candidates of at most ``edge_broadcast_rows`` edges; each
+    block is broadcast as sparse rows and every task sums its customers' rows
+    in place (``scoring``). If hashing leaves a block far over the bound, the
+    edges are joined instead and the score aggregate, the removal of owned
+    candidates and the top-n run on the customer partitioning without another
+    exchange. Scores are rounded and ranked by Spark in every case.
     """
     spark = items.sparkSession
     parts = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * PARTITIONS_PER_CORE
     )
     owned = owned_products(items).repartition(parts, "customer_id")
-    if edges.limit(edge_broadcast_rows + 1).count() <= edge_broadcast_rows:
-        adjacency = scoring.build_adjacency(
-            edges.select("base_product_id", "product_id", "support", "confidence").toPandas()
-        )
-        shared = spark.sparkContext.broadcast(adjacency)
-        raw = owned.sortWithinPartitions("customer_id").mapInPandas(
-            scoring.score_partitions(shared, top), scoring.OUTPUT_SCHEMA
-        )
-        fresh = raw.select(
-            "customer_id", "product_id", "support", F.round("raw_score", SCORE_DECIMALS).alias("score")
-        )
-    else:
+    fresh = _block_scores(owned, edges, top, edge_broadcast_rows)
+    if fresh is None:
         fresh = _joined_scores(owned, edges, broadcast_rows)
     ranked = top_n(
         fresh, top, [F.desc("score"), F.desc("support"), F.asc("product_id")], ["customer_id"]
@@ -178,6 +169,48 @@ def customer_recommendations(
     return ranked.select("customer_id", "rank", "product_id", "support", "score")
 
 
+def _block_scores(owned: DataFrame, edges: DataFrame, top: int, edge_broadcast_rows: int) -> DataFrame | None:
+    """In-task scoring over broadcast sparse edges, one pass per block of
+    candidates (a hash of the candidate id), each block within the size bound.
+
+    A customer's overall top candidates are among its per-block top
+    candidates, so ranking the union of the blocks' outputs is exact. Returns
+    None when some block would exceed the bound (the caller then joins).
+    """
+    if edge_broadcast_rows <= 0:
+        return None
+    spark = owned.sparkSession
+    n_edges = edges.count()
+    blocks = max(1, -(-n_edges // edge_broadcast_rows))
+    keyed = edges.select(
+        "base_product_id",
+        "product_id",
+        "support",
+        "confidence",
+        F.pmod(F.xxhash64("product_id"), F.lit(blocks)).alias("block"),
+    )
+    if blocks > 1:
+        keyed = keyed.persist()
+        largest = keyed.groupBy("block").count().agg(F.max("count")).first()[0]
+        if largest > 2 * edge_broadcast_rows:
+            return None
+        owned = owned.persist()
+    sorted_owned = owned.sortWithinPartitions("customer_id")
+    parts = []
+    for block in range(blocks):
+        block_edges = keyed.filter(F.col("block") == block).drop("block").toPandas()
+        if not len(block_edges):
+            continue
+        shared = spark.sparkContext.broadcast(scoring.build_adjacency(block_edges))
+        parts.append(sorted_owned.mapInPandas(scoring.score_partitions(shared, top), scoring.OUTPUT_SCHEMA))
+    if not parts:
+        return spark.createDataFrame([], "customer_id string, product_id long, support long, score double")
+    raw = parts[0]
+    for part in parts[1:]:
+        raw = raw.unionByName(part)
+    return raw.select("customer_id", "product_id", "support", F.round("raw_score", SCORE_DECIMALS).alias("score"))
+
+
 def _joined_scores(owned: DataFrame, edges: DataFrame, broadcast_rows: int) -> DataFrame:
     """Scores of unowned candidates by joining owned products to the edges;
     owned products enter the same aggregate as marked rows."""

@@ -230,7 +230,8 @@ def test_customer_scoring_paths_agree(spark, data_dir):
     edges = jobs._edges(items)
     sparse = recommend.customer_recommendations(items, edges).collect()
     joined = recommend.customer_recommendations(items, edges, edge_broadcast_rows=0).collect()
-    assert sorted(map(tuple, sparse)) == sorted(map(tuple, joined))
+    blocked = recommend.customer_recommendations(items, edges, edge_broadcast_rows=500).collect()
+    assert sorted(map(tuple, sparse)) == sorted(map(tuple, joined)) == sorted(map(tuple, blocked))
 
 
 def test_publish_replaces_on_rerun(spark, data_dir):
