@@ -35,7 +35,7 @@ SCORE_DECIMALS = 9
 PARTITIONS_PER_CORE = 4
 # Edges broadcast at most as sparse rows for in-task customer scoring
 # (about 20 bytes each); larger edge tables are joined instead.
-EDGE_BROADCAST_ROWS = 10_000_000
+EDGE_BROADCAST_ROWS = 5_000_000
 
 
 def item_support(items: DataFrame, min_item_support: int = DEFAULT_MIN_ITEM_SUPPORT) -> DataFrame:
