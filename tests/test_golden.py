@@ -245,3 +245,22 @@ def test_publish_replaces_on_rerun(spark, data_dir):
     assert first == second and len(first) == 17
     assert spark.table("analitica.kpi_summary").count() == 1
     assert second[("ml_resultados", "customer_recommendations")] == jobs.customer_recommendations(spark, base).count()
+
+
+def test_edge_cases_without_rows(spark):
+    # Made-up records: one customerless, storeless basket with two bad tokens and a bad date.
+    data = BasketData.from_raw(
+        receipts_df(spark, [("Z_Tran.csv", 0, "31-12-2023", " ", "NULL", "x12 10 ?")]),
+        product_map_df(spark, [("10", "1")]),
+        category_names_df(spark, [(1, "Bakery")]),
+    )
+    assert patterns.frequency_histogram(spark, data.transactions).count() == 0
+    assert kpis.uncategorized_share(kpis.top_categories(data.items)).count() == 0
+    from basketlens.operators import quality
+
+    defects = rows(
+        quality.quarantine_bad_receipts(receipts_df(spark, [("Z_Tran.csv", 0, "31-12-2023", " ", "NULL", "x12 10 ?")])),
+        "reason",
+        "detail",
+    )
+    assert defects == [("bad_date", "31-12-2023"), ("bad_token", "x12"), ("no_customer", None), ("no_store", None)]
