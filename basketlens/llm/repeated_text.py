@@ -135,6 +135,7 @@ def _repeated_offsets(docs: DataFrame, length: int) -> tuple[DataFrame, DataFram
         .withColumn("n_same", F.count(F.lit(1)).over(same))
         .withColumn("nth", F.row_number().over(same.orderBy("key", "start")))
         .withColumn("varied", F.col("again") | (F.min("whole").over(bucket) != F.max("whole").over(bucket)))
+        .withColumn("asked", F.min("n_same").over(bucket) == 1)
         .filter("n_same > 1 OR varied")
         .select(
             "key",
@@ -142,17 +143,20 @@ def _repeated_offsets(docs: DataFrame, length: int) -> tuple[DataFrame, DataFram
                 "start",
                 "count",
                 (F.col("n_same") > 1).alias("settled"),
-                (F.col("varied") & (F.col("nth") == 1)).alias("shown"),
+                (F.col("varied") & F.col("asked") & (F.col("nth") == 1)).alias("shown"),
             ).alias("run"),
         )
     )
+    # Short row numbers take less room in the exchange of offsets than the keys.
     held = stored(
-        docs.select("key", "text").join(shared.groupBy("key").agg(F.collect_list("run").alias("runs")), "key"),
+        docs.select("key", "text")
+        .join(shared.groupBy("key").agg(F.collect_list("run").alias("runs")), "key")
+        .withColumn("row", F.monotonically_increasing_id()),
         "repeated-text",
     )
 
     def refine(tuples):
-        for key, text, found in tuples:
+        for row, text, found in tuples:
             shown = [run for run in found if run["shown"]]
             if not shown:
                 continue
@@ -161,14 +165,16 @@ def _repeated_offsets(docs: DataFrame, length: int) -> tuple[DataFrame, DataFram
                 for run in shown:
                     if begin <= run["start"] < begin + SEGMENT:
                         at = run["start"] - begin
-                        yield key, run["start"], run["settled"], refined[at : at + run["count"]]
+                        yield row, run["start"], run["settled"], refined[at : at + run["count"]]
 
-    refined = map_rows(held, refine, "key bigint, start bigint, settled boolean, buckets array<bigint>")
-    offsets = refined.select("key", "start", "settled", F.posexplode("buckets").alias("place", "bucket"))
+    refined = map_rows(
+        held.select("row", "text", "runs"), refine, "row bigint, start int, settled boolean, buckets array<bigint>"
+    )
+    offsets = refined.select("row", "start", "settled", F.posexplode("buckets").alias("place", "bucket"))
     again = (
         offsets.withColumn("n", F.count(F.lit(1)).over(bucket))
         .filter("n > 1 AND NOT settled")
-        .select("key", (F.col("start") + F.col("place")).alias("offset"))
+        .select("row", (F.col("start") + F.col("place")).alias("offset"))
     )
     return held, again
 
@@ -199,7 +205,7 @@ def remove_repeated_text(
         "key", F.xxhash64("doc_id", "text")
     )
     held, again = _repeated_offsets(keyed, length)
-    offsets = again.groupBy("key").agg(F.collect_list("offset").alias("offsets"))
+    offsets = again.groupBy("row").agg(F.collect_list("offset").alias("offsets"))
 
     def rows(tuples):
         for key, text, runs, found in tuples:
@@ -216,10 +222,12 @@ def remove_repeated_text(
                 yield key, [{"start": a, "end": b} for a, b in spans], kept.hexdigest()
 
     cut = map_rows(
-        held.dropDuplicates(["key"]).join(offsets, "key", "left"),
+        held.join(offsets, "row", "left").select("key", "text", "runs", "offsets"),
         rows,
         "key bigint, spans array<struct<start: bigint, end: bigint>>, sha string",
     )
+    # Rows equal in id and text share a key and a result.
+    cut = cut.dropDuplicates(["key"])
     whole = keyed.select(
         "doc_id", "key", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("all_sha")
     )
