@@ -170,11 +170,14 @@ def _repeated_offsets(docs: DataFrame, length: int) -> tuple[DataFrame, DataFram
     refined = map_rows(
         held.select("row", "text", "runs"), refine, "row bigint, start int, settled boolean, buckets array<bigint>"
     )
-    offsets = refined.select("row", "start", "settled", F.posexplode("buckets").alias("place", "bucket"))
+    # Offsets of settled runs are there to be met; their own place isn't needed.
+    offsets = refined.select("row", "start", "settled", F.posexplode("buckets").alias("place", "bucket")).select(
+        F.when(~F.col("settled"), F.col("row")).alias("row"),
+        F.when(~F.col("settled"), F.col("start") + F.col("place")).alias("offset"),
+        "bucket",
+    )
     again = (
-        offsets.withColumn("n", F.count(F.lit(1)).over(bucket))
-        .filter("n > 1 AND NOT settled")
-        .select("row", (F.col("start") + F.col("place")).alias("offset"))
+        offsets.withColumn("n", F.count(F.lit(1)).over(bucket)).filter("n > 1 AND row IS NOT NULL").select("row", "offset")
     )
     return held, again
 
