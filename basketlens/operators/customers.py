@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import round_half_even, safe_ratio
@@ -185,6 +185,35 @@ def category_boxplot(items: DataFrame) -> DataFrame:
     )
 
 
+def customer_recency(transactions: DataFrame) -> DataFrame:
+    """Last dated basket of each known customer, and its distance in days from the
+    last day in the data. Both are null for customers without a dated basket."""
+    last = transactions.agg(F.max(F.to_date("date")).alias("last_day"))
+    seen = (
+        transactions.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.max(F.to_date("date")).alias("last_date"))
+    )
+    return attach_single_row(seen, last).select(
+        "customer_id", "last_date", F.date_diff("last_day", "last_date").alias("recency_days")
+    )
+
+
+def customer_retention(transactions: DataFrame) -> DataFrame:
+    """Customers of each starting month that buy again, by months since the start."""
+    months = (
+        transactions.filter(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
+        .select("customer_id", F.trunc(F.to_date("date"), "month").alias("month"))
+        .distinct()
+    )
+    first = months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    offset = F.round(F.months_between("month", "cohort")).cast("int")
+    active = first.groupBy("cohort", offset.alias("month_offset")).agg(F.count(F.lit(1)).alias("customers"))
+    # Everyone is active in their first month, which has the largest count.
+    size = F.max("customers").over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_size", size).withColumn("share", F.col("customers") / F.col("cohort_size"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL of the results over the raw tables, for the tests.
 # ---------------------------------------------------------------------------
@@ -305,3 +334,25 @@ SELECT whisker_low, q1, median, q3, whisker_high, mean, std, CAST(n AS BIGINT) A
 FROM box
 """
 )
+
+CUSTOMER_RECENCY_SQL = loaded_sql(
+    """
+SELECT customer_id, CAST(max(date) AS DATE) AS last_date,
+       CAST((SELECT CAST(max(date) AS DATE) FROM transactions) - CAST(max(date) AS DATE) AS INTEGER) AS recency_days
+FROM transactions WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+)
+
+CUSTOMER_RETENTION_SQL = loaded_sql(
+    """,
+months AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', date) AS DATE) AS month
+           FROM transactions WHERE customer_id IS NOT NULL AND date IS NOT NULL),
+cohorts AS (SELECT customer_id, min(month) AS cohort FROM months GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT c.cohort, CAST(date_diff('month', c.cohort, m.month) AS INTEGER) AS month_offset,
+       CAST(count(*) AS BIGINT) AS customers, CAST(any_value(s.cohort_size) AS BIGINT) AS cohort_size,
+       count(*) / any_value(s.cohort_size) AS share
+FROM months m JOIN cohorts c USING (customer_id) JOIN sizes s ON s.cohort = c.cohort
+GROUP BY 1, 2
+"""
+)

@@ -324,6 +324,19 @@ def basket_sizes(transactions: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def store_basket_size_profile(transactions: DataFrame, items: DataFrame) -> DataFrame:
+    """Baskets per store and basket size, and their share of the store's baskets."""
+    sizes = items.groupBy("source_file", "transaction_id").agg(F.count(F.lit(1)).alias("size"))
+    counted = (
+        transactions.filter(F.col("store_id").isNotNull())
+        .join(sizes, ["source_file", "transaction_id"], "left")
+        .groupBy("store_id", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
+        .agg(F.count(F.lit(1)).alias("transactions"))
+    )
+    of_store = F.sum("transactions").over(Window.partitionBy("store_id"))
+    return counted.withColumn("share", F.col("transactions") / of_store)
+
+
 def basket_size_histogram(transactions: DataFrame, items: DataFrame) -> DataFrame:
     """Baskets per basket size in units."""
     return (
@@ -602,3 +615,14 @@ FROM (SELECT first_day AS date, count(*) AS new_customers FROM (
       GROUP BY first_day)
 """
 )
+
+STORE_BASKET_SIZE_PROFILE_SQL = loaded_sql(
+    """,
+sizes AS (SELECT t.transaction_uid, any_value(t.store_id) AS store_id, count(i.transaction_uid) AS size
+          FROM transactions t LEFT JOIN items i ON i.transaction_uid = t.transaction_uid
+          WHERE t.store_id IS NOT NULL GROUP BY t.transaction_uid)
+SELECT store_id, CAST(size AS BIGINT) AS size, CAST(count(*) AS BIGINT) AS transactions,
+       count(*) / sum(count(*)) OVER (PARTITION BY store_id) AS share
+FROM sizes GROUP BY store_id, size
+"""
+)

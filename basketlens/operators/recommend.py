@@ -7,10 +7,9 @@ Plan shape:
    per basket. The grouping key is the loader's basket key, so when the
    frequent set is broadcast the grouping reuses the partitioning of the
    record deduplication and adds no exchange.
-3. ``pair_counts``: every 2-combination of a basket's sorted set is generated
-   inside the row with higher-order array functions, then counted with a
-   map-side partial aggregate, so a hot pair is combined within each task
-   before the exchange. Long baskets count in full.
+3. ``pair_counts``: the 2-combinations of a basket's sorted set are generated
+   one by one and counted with a map-side partial aggregate, so a hot pair is
+   combined within each task before the exchange. Long baskets count in full.
 4. Recommendations: edges in both directions, joined to supports, ranked per
    key with a window group limit.
 """
@@ -31,11 +30,8 @@ DEFAULT_TOP_N = 10
 # Decimals kept of customer scores before ranking, so float summation order
 # cannot change the ranking.
 SCORE_DECIMALS = 9
-# Customer partitions per executor core when scoring customer recommendations.
-PARTITIONS_PER_CORE = 4
-# Edges broadcast at most as sparse rows for in-task customer scoring
-# (about 20 bytes each); larger edge tables are joined instead.
-EDGE_BROADCAST_ROWS = 5_000_000
+# Rows of a block of customers' products, or of a block of edges, when scoring.
+BLOCK_ROWS = 1_000_000
 
 
 def item_support(items: DataFrame, min_item_support: int = DEFAULT_MIN_ITEM_SUPPORT) -> DataFrame:
@@ -65,28 +61,15 @@ def frequent_baskets(
     return basket_sets(kept, "product_id")
 
 
-def sorted_pairs(arr: Column, left: str = "a", right: str = "b") -> Column:
-    """All ``(arr[i], arr[j])`` with ``i < j`` of a sorted distinct array, as
-    an array of structs; empty for fewer than two elements."""
-    n = F.size(arr)
-    return F.when(
-        n >= 2,
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(1), n - 1),
-                lambda i: F.transform(
-                    F.slice(arr, i + 1, n - i),
-                    lambda y: F.struct(F.element_at(arr, i).alias(left), y.alias(right)),
-                ),
-            )
-        ),
-    ).otherwise(F.array())
-
-
 def count_pairs(sets: DataFrame, left: str = "a", right: str = "b", count_name: str = "support") -> DataFrame:
-    """Baskets holding each pair of values of the per-basket sorted sets."""
-    pairs = sets.select(F.inline(sorted_pairs(F.col("products"), left, right)))
-    return pairs.groupBy(left, right).agg(F.count(F.lit(1)).alias(count_name))
+    """Baskets holding each pair of values of the per-basket sorted sets.
+
+    Each value meets the rest of its set in turn, so the pairs of a long basket
+    leave the row one by one and never lie in memory together.
+    """
+    firsts = sets.select("products", F.posexplode("products").alias("_place", left))
+    rest = F.slice("products", F.col("_place") + 2, F.size("products"))
+    return firsts.select(left, F.explode(rest).alias(right)).groupBy(left, right).agg(F.count(F.lit(1)).alias(count_name))
 
 
 def pair_counts(baskets: DataFrame) -> DataFrame:
@@ -136,116 +119,47 @@ def owned_products(items: DataFrame) -> DataFrame:
 
 
 def customer_recommendations(
-    items: DataFrame,
-    edges: DataFrame,
-    top: int = DEFAULT_TOP_N,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    edge_broadcast_rows: int = EDGE_BROADCAST_ROWS,
+    items: DataFrame, edges: DataFrame, top: int = DEFAULT_TOP_N, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """For every customer, the ``top`` products not yet bought, scored by the sum
     of confidences (and supports) from the products they own.
 
-    The deduplicated (customer, product) table is hash-partitioned by customer
-    (an explicit partition count keeps adaptive execution from merging these
-    small partitions whose rows fan out to many scores). The edges are split
-    into blocks of candidates of at most ``edge_broadcast_rows`` edges; each
-    block is broadcast as sparse rows and every task sums its customers' rows
-    in place (``scoring``). If hashing leaves a block far over the bound, the
-    edges are joined instead and the score aggregate, the removal of owned
-    candidates and the top-n run on the customer partitioning without another
-    exchange. Scores are rounded and ranked by Spark in every case.
+    Customers and candidates are hashed into blocks of about ``block_rows`` rows
+    each. Every block of customers meets every block of candidates in one task,
+    which sums the customers' edges with NumPy (``scoring``). A customer's best
+    candidates are among the best of each block, so ranking the blocks' results is
+    exact. Scores are rounded and ranked by Spark.
     """
-    spark = items.sparkSession
-    parts = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * PARTITIONS_PER_CORE
-    )
-    owned = owned_products(items).repartition(parts, "customer_id")
-    fresh = _block_scores(owned, edges, top, edge_broadcast_rows)
-    if fresh is None:
-        fresh = _joined_scores(owned, edges, broadcast_rows)
-    ranked = top_n(
-        fresh, top, [F.desc("score"), F.desc("support"), F.asc("product_id")], ["customer_id"]
-    )
-    return ranked.select("customer_id", "rank", "product_id", "support", "score")
+    owned = owned_products(items).persist()
+    customer_blocks = -(-owned.count() // block_rows) or 1
+    candidate_blocks = -(-edges.count() // block_rows) or 1
 
+    def hashed(column: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
 
-def _block_scores(owned: DataFrame, edges: DataFrame, top: int, edge_broadcast_rows: int) -> DataFrame | None:
-    """In-task scoring over broadcast sparse edges, one pass per block of
-    candidates (a hash of the candidate id), each block within the size bound.
+    def each(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    A customer's overall top candidates are among its per-block top
-    candidates, so ranking the union of the blocks' outputs is exact. Returns
-    None when some block would exceed the bound (the caller then joins).
-    """
-    if edge_broadcast_rows <= 0:
-        return None
-    spark = owned.sparkSession
-    n_edges = edges.count()
-    blocks = max(1, -(-n_edges // edge_broadcast_rows))
-    keyed = edges.select(
+    keys = ["customer_block", "candidate_block"]
+    customers = owned.select(
+        "customer_id", "product_id", hashed("customer_id", customer_blocks).alias(keys[0]), each(candidate_blocks).alias(keys[1])
+    )
+    candidates = edges.select(
         "base_product_id",
         "product_id",
         "support",
         "confidence",
-        F.pmod(F.xxhash64("product_id"), F.lit(blocks)).alias("block"),
-    )
-    if blocks > 1:
-        keyed = keyed.persist()
-        largest = keyed.groupBy("block").count().agg(F.max("count")).first()[0]
-        if largest > 2 * edge_broadcast_rows:
-            return None
-        owned = owned.persist()
-    sorted_owned = owned.sortWithinPartitions("customer_id")
-    parts = []
-    for block in range(blocks):
-        block_edges = keyed.filter(F.col("block") == block).drop("block").toPandas()
-        if not len(block_edges):
-            continue
-        shared = spark.sparkContext.broadcast(scoring.build_adjacency(block_edges))
-        parts.append(sorted_owned.mapInPandas(scoring.score_partitions(shared, top), scoring.OUTPUT_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], "customer_id string, product_id long, support long, score double")
-    raw = parts[0]
-    for part in parts[1:]:
-        raw = raw.unionByName(part)
-    return raw.select("customer_id", "product_id", "support", F.round("raw_score", SCORE_DECIMALS).alias("score"))
-
-
-def _joined_scores(owned: DataFrame, edges: DataFrame, broadcast_rows: int) -> DataFrame:
-    """Scores of unowned candidates by joining owned products to the edges;
-    owned products enter the same aggregate as marked rows."""
-    links = broadcast_if_small(
-        edges.select(
-            F.col("base_product_id").alias("product_id"), F.col("product_id").alias("candidate"), "support", "confidence"
-        ),
-        broadcast_rows,
-    )
-    reached = owned.join(links, "product_id").select(
-        "customer_id", "candidate", "confidence", "support", F.lit(False).alias("is_owned")
-    )
-    marks = owned.select(
-        "customer_id",
-        F.col("product_id").alias("candidate"),
-        F.lit(0.0).alias("confidence"),
-        F.lit(0).cast("long").alias("support"),
-        F.lit(True).alias("is_owned"),
+        hashed("product_id", candidate_blocks).alias(keys[1]),
+        each(customer_blocks).alias(keys[0]),
     )
     scored = (
-        reached.unionByName(marks)
-        .groupBy("customer_id", "candidate")
-        .agg(
-            F.sum("confidence").alias("score"),
-            F.sum("support").alias("support"),
-            F.max("is_owned").alias("is_owned"),
-        )
-        .filter(~F.col("is_owned"))
-    )
-    return scored.select(
-        "customer_id",
-        F.col("candidate").alias("product_id"),
-        F.col("support").cast("long").alias("support"),
-        F.round("score", SCORE_DECIMALS).alias("score"),
+        customers.groupBy(*keys)
+        .cogroup(candidates.groupBy(*keys))
+        .applyInPandas(scoring.score_block(top), scoring.OUTPUT_SCHEMA)
+        .select("customer_id", "product_id", "support", F.round("raw_score", SCORE_DECIMALS).alias("score"))
     )
+    ranked = top_n(scored, top, [F.desc("score"), F.desc("support"), F.asc("product_id")], ["customer_id"])
+    return ranked.select("customer_id", "rank", "product_id", "support", "score")
 
 
 def category_cooccurrence(items: DataFrame) -> DataFrame:

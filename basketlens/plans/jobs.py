@@ -60,15 +60,18 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def read_categories(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _data(spark, base_dir).categories
+    """Writes and returns the categories table."""
+    return write_table(_data(spark, base_dir).categories, os.path.join(new_run_dir(spark, "loaded"), "categories"))
 
 
 def read_product_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _data(spark, base_dir).product_category
+    """Writes and returns the product_category table."""
+    return write_table(_data(spark, base_dir).product_category, os.path.join(new_run_dir(spark, "loaded"), "product_category"))
 
 
 def read_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _data(spark, base_dir).transactions
+    """Writes and returns the transactions table."""
+    return write_table(_data(spark, base_dir).transactions, os.path.join(new_run_dir(spark, "loaded"), "transactions"))
 
 
 def write_basket_dataset(data: BasketData, out_dir: str) -> dict[str, DataFrame]:
@@ -283,6 +286,11 @@ def basket_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return patterns.basket_size_histogram(d.transactions, d.items)
 
 
+def store_basket_size_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _data(spark, base_dir)
+    return patterns.store_basket_size_profile(d.transactions, d.items)
+
+
 def new_customers_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return patterns.new_customers_per_day(_data(spark, base_dir).transactions)
 
@@ -299,6 +307,14 @@ def customer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.customer_features(d.transactions, d.items)
 
 
+def customer_recency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.customer_recency(_data(spark, base_dir).transactions)
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.customer_retention(_data(spark, base_dir).transactions)
+
+
 def boxplot_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.boxplot_stats(customer_units(spark, base_dir))
 
@@ -358,14 +374,14 @@ def segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments.segment_profile(kmeans_segments(spark, base_dir))
 
 
-def customer_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
+def customer_segmentation(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Features, scaling, K-Means (k = 4), projection and profile, stored.
 
-    Writes the segments and segment_profile tables; an empty feature table
+    Writes the segments and segment_profile tables to ``run_dir``; an empty feature table
     skips the fit and stores empty tables.
     """
     seg = _Segmentation(spark, base_dir)
-    out = new_run_dir(spark, "segmentation")
+    out = run_dir or new_run_dir(spark, "segmentation")
     assigned = seg.segments()
     if seg.empty:
         proj = seg.z.select("customer_id", F.lit(0.0).alias("pca1"), F.lit(0.0).alias("pca2"))
@@ -385,14 +401,13 @@ def kmeans_cost_by_k(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def persist_segment_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit, store scaling statistics, the MLlib model and the numbered
-    centroids, reload them and score every customer from the stored copies."""
+    """Fit, store scaling statistics and the numbered centroids, reload them and
+    score every customer from the stored copies."""
     seg = _Segmentation(spark, base_dir)
     if seg.empty:
         return seg.features.select("customer_id", F.lit(None).cast("int").alias("cluster"))
     out = new_run_dir(spark, "segment-model")
     write_table(seg.stats, os.path.join(out, "scaling"))
-    seg.fit.model.write().overwrite().save(os.path.join(out, "kmeans"))
     write_table(segments.centroid_table(spark, seg.fit), os.path.join(out, "centroids"))
     stats = spark.read.parquet(os.path.join(out, "scaling"))
     centroids = segments.centroids_from_table(spark.read.parquet(os.path.join(out, "centroids")))
@@ -447,10 +462,11 @@ def frequent_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
     return itemsets.frequent_itemsets(model)
 
 
-def association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes the rules table into the model-results folder and returns it."""
+def association_rules(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Writes the rules table and returns it; pass the ``run_dir`` of a segmentation
+    to keep its segments and the rules together."""
     model = itemsets.fit_fpgrowth(itemsets.product_baskets(_data(spark, base_dir).items))
-    out = new_run_dir(spark, "segmentation")
+    out = run_dir or new_run_dir(spark, "segmentation")
     return write_table(itemsets.association_rules(model), os.path.join(out, "association_rules"))
 
 

@@ -9,6 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlens import schemas
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``"folder"``, ``"file"``, or None if nothing lies at ``path``.
+
+    Asks the file system that Spark would read from, so any URI works.
+    """
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(location):
+        return None
+    return "folder" if files.getFileStatus(location).isDirectory() else "file"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 

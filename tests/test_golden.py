@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import round_half_even
@@ -221,17 +223,48 @@ def test_global_rank_over_many_partitions(spark):
     assert sorted((r.rank, r.k) for r in ranked) == list(enumerate(sorted(r.k for r in ranked), start=1))
 
 
-def test_customer_scoring_paths_agree(spark, data_dir):
+def test_customer_scores_do_not_depend_on_blocks(spark, data_dir):
     import os
 
     from basketlens.plans import jobs
 
     items = BasketData.from_dir(spark, os.path.join(data_dir, "sf0.001")).items
     edges = jobs._edges(items)
-    sparse = recommend.customer_recommendations(items, edges).collect()
-    joined = recommend.customer_recommendations(items, edges, edge_broadcast_rows=0).collect()
-    blocked = recommend.customer_recommendations(items, edges, edge_broadcast_rows=500).collect()
-    assert sorted(map(tuple, sparse)) == sorted(map(tuple, joined)) == sorted(map(tuple, blocked))
+    whole = recommend.customer_recommendations(items, edges).collect()
+    blocked = recommend.customer_recommendations(items, edges, block_rows=2000).collect()
+    assert whole and sorted(map(tuple, whole)) == sorted(map(tuple, blocked))
+
+
+def test_pairs_of_a_very_long_basket_count_in_full(spark):
+    sets = spark.createDataFrame([(list(range(1500)),), ([3, 7],), ([5],), ([],)], "products array<bigint>")
+    pairs = recommend.count_pairs(sets)
+    assert pairs.count() == 1500 * 1499 // 2
+    assert pairs.filter("support = 2").collect() == [(3, 7, 2)]
+
+
+def test_recency_retention_and_store_profile_by_hand(spark):
+    # Made-up records; the last one of anna has no products, and bert's only one no valid date.
+    data = BasketData.from_raw(
+        receipts_df(
+            spark,
+            [
+                ("A_Tran.csv", 0, "2024-01-30 10:00:00", "T1", "anna", "10 10"),
+                ("A_Tran.csv", 1, "2024-01-31 10:00:00", "T1", "carl", "10"),
+                ("A_Tran.csv", 2, "2024-03-01 09:00:00", "T2", "anna", ""),
+                ("A_Tran.csv", 3, "fecha", "T1", "bert", "10"),
+                ("A_Tran.csv", 4, "2024-03-05 23:59:00", None, None, "10"),
+            ],
+        ),
+        product_map_df(spark, [("10", "1")]),
+        category_names_df(spark, [(1, "Bakery")]),
+    )
+    day = date.fromisoformat
+    recency = customers.customer_recency(data.transactions).collect()
+    assert sorted(map(tuple, recency)) == [("anna", day("2024-03-01"), 4), ("bert", None, None), ("carl", day("2024-01-31"), 34)]
+    retention = customers.customer_retention(data.transactions).collect()
+    assert sorted(map(tuple, retention)) == [(day("2024-01-01"), 0, 2, 2, 1.0), (day("2024-01-01"), 2, 1, 2, 0.5)]
+    profile = patterns.store_basket_size_profile(data.transactions, data.items).collect()
+    assert sorted(map(tuple, profile)) == [("T1", 1, 2, 2 / 3), ("T1", 2, 1, 1 / 3), ("T2", 0, 1, 1.0)]
 
 
 def test_publish_replaces_on_rerun(spark, data_dir):

@@ -134,3 +134,20 @@ def test_sketches_within_their_bounds(spark, small):
     heavy = {r.product_id: r.units_estimate for r in jobs.approx_top_products(spark, small).collect()}
     assert {p for p, u in reach.items() if u >= 0.01 * total} <= heavy.keys()
     assert all(reach[p] >= 0.009 * total and abs(e - reach[p]) <= 0.001 * total for p, e in heavy.items())
+
+
+def test_all_segments_have_members_on_skewed_points(spark):
+    from basketlens.operators import segments
+
+    points = [(0.0,) * 5] * 2000 + [(9.0,) * 5, (9.1,) * 5, (9.2,) * 5]
+    z = spark.createDataFrame([(str(i), *p) for i, p in enumerate(points)], ["customer_id", *segments.Z_NAMES])
+    fit = segments.fit_kmeans(z, 4, starts=2)
+    counts = z.groupBy(segments.nearest_centroid(fit.centroids).alias("c")).count().collect()
+    assert len(fit.centroids) == 4 and sorted(r["count"] for r in counts) == [1, 1, 1, 2000]
+
+
+def test_one_customer_is_projected_to_the_origin(spark):
+    from basketlens.operators import segments
+
+    z = spark.createDataFrame([("a", 0.0, 0.0, 0.0, 0.0, 0.0)], ["customer_id", *segments.Z_NAMES])
+    assert segments.pca_projection(z, segments.pca_components(z)).collect() == [("a", 0.0, 0.0)]
