@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -50,14 +51,22 @@ class ToxicityModel:
         return float(sigmoid(self.bias + sum(self.weights[word] for word in sorted(known))))
 
 
-def _telling(documents: list[set[bytes]], labels: np.ndarray, most: int, min_texts: int) -> list[bytes]:
-    """The features whose share differs most, in standard errors, between the labels."""
-    n1, n0 = max(1, int(labels.sum())), max(1, int(len(labels) - labels.sum()))
+def _telling(texts: list[str | None], labels: np.ndarray, most: int, min_texts: int) -> list[bytes]:
+    """The features whose share differs most, in standard errors, between the labels.
+
+    Most features of a language occur once or twice. Checksums are counted first, so
+    that only features with enough texts are ever held by name.
+    """
+    slots = np.zeros(1 << 22, np.uint32)
+    for text in texts:
+        slots[[crc32(word) & 0x3FFFFF for word in features(text)]] += 1
     inside, everywhere = Counter(), Counter()
-    for words, label in zip(documents, labels, strict=True):
+    for text, label in zip(texts, labels, strict=True):
+        words = [word for word in features(text) if slots[crc32(word) & 0x3FFFFF] >= min_texts]
         everywhere.update(words)
         if label:
             inside.update(words)
+    n1, n0 = max(1, int(labels.sum())), max(1, int(len(labels) - labels.sum()))
 
     def gap(word):
         n, k = everywhere[word], inside[word]
@@ -79,12 +88,12 @@ def fit_toxicity(
     if not texts:
         return ToxicityModel()
     labels = np.array(labels, float)
-    documents = [features(text) for text in texts]
     groups = [term.encode() for term in identity_terms]
-    names = list(dict.fromkeys(_telling(documents, labels, max_features, min_texts) + groups))
+    names = list(dict.fromkeys(_telling(texts, labels, max_features, min_texts) + groups))
     place = {name: i for i, name in enumerate(names)}
-    rows = [sorted(place[word] for word in place.keys() & words) for words in documents]
-    mentions = {term: sum(term in words for words in documents) for term in groups}
+    rows = [sorted(place[word] for word in place.keys() & features(text)) for text in texts]
+    found = Counter(i for row in rows for i in row)
+    mentions = {term: found[place[term]] for term in groups}
     swaps = [(place[a], place[b], n) for a, n in mentions.items() if n for b in groups if a != b]
     weights, bias = fit_sparse(rows, labels, len(names), swaps=swaps, swap_penalty=swap_penalty / max(1, len(groups)))
     return ToxicityModel({name: float(w) for name, w in zip(names, weights, strict=True) if abs(w) > 1e-4}, bias)
