@@ -22,11 +22,11 @@ import zlib
 
 import numpy as np
 
-BLOCK = 2048
+BLOCK = 1024
 HEADER = struct.Struct("<4sQI")
 MAGIC = b"TIDB"
 
-_SLOTS = 2048  # contexts that a block's tables tell apart, for each order
+_SLOTS = 1024  # contexts that a block's tables tell apart, for each order
 _COUNT_BITS, _TOTAL_BITS = 20, 24  # order-0 frequencies add up to 2^20, all shares to 16 times that
 # Sixteenths of the probability that go to a context's prediction, by its recent hits.
 _SHARES = np.array([0, 1, 3, 5, 6, 7, 7, 7], np.int64)

@@ -9,6 +9,7 @@ part) order the chunks, so the stream of ids can be read in order from many task
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -22,14 +23,14 @@ from basketlens.llm.range_coder import decode_ids, encode_ids
 from basketlens.session import new_run_dir
 
 # A chunk ends with the document that brings it to this many ids.
-CHUNK_IDS = 1 << 22
+CHUNK_IDS = 1 << 20
 
 # The pieces that a byte-level tokenizer encodes one by one.
 _PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-_KNOWN_PIECES = 400_000
+_KNOWN_PIECES = 300_000
 
 
 class PieceEncoder:
@@ -70,6 +71,12 @@ class PieceEncoder:
         return b"".join(map(self.known.__getitem__, pieces))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder of this Python process; later tasks go on with the pieces it knows."""
+    return PieceEncoder(tokenizer_json)
+
+
 def write_token_blocks(
     docs: DataFrame,
     path: str,
@@ -91,7 +98,7 @@ def write_token_blocks(
     end = np.array([end_id], "<u4").tobytes()
 
     def rows(tuples):
-        encoder, part, first = PieceEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, part, first = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         doc_ids, lengths, made, n_ids = [], [], [], 0
         for doc_id, text in tuples:
             made.append(encoder.encode(text or "") + end)
