@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import map_rows
+from basketlens.llm.common import map_rows, stored
 
 
 def winnowed(lines: np.ndarray, run_lines: int) -> list[tuple[int, int, np.ndarray]]:
@@ -61,20 +61,22 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         rows,
         f"doc_id {kind}, key bigint, mark bigint, line int, runs array<bigint>",
     )
-    # Equal runs share their fingerprint, so one exchange serves both steps.
-    shared = (
-        fingerprints.repartition("mark")
-        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("mark")))
-        .filter("n > 1 OR size(runs) > 1")
-        .select("doc_id", "key", "mark", "line", F.posexplode("runs").alias("next", "run"))
-        .withColumn("line", F.col("line") + F.col("next"))
+    # A common run may be in a third of all documents. Counts and minima are combined before
+    # they are exchanged, and skewed joins can be split, so no task has to hold such a run.
+    again = F.size("runs") > F.size(F.array_distinct("runs"))
+    marks = fingerprints.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.bool_or(again).alias("again"))
+    places = stored(
+        fingerprints.join(marks.filter("n > 1 OR again").select("mark"), "mark", "left_semi")
+        .select("doc_id", "key", "line", F.posexplode("runs").alias("next", "run"))
+        .select("run", F.struct("doc_id", "key", (F.col("line") + F.col("next")).alias("line")).alias("place")),
+        "repeated-lines",
     )
-    same = Window.partitionBy("mark", "run").orderBy("doc_id", "key", "line")
+    firsts = places.groupBy("run").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     later = (
-        shared.withColumn("nth", F.rank().over(same))
-        .filter("nth > 1")
-        .groupBy("key")
-        .agg(F.collect_set("line").alias("starts"))
+        places.join(firsts.filter("n > 1").select("run", "first"), "run")
+        .filter(~F.col("place").eqNullSafe(F.col("first")))
+        .groupBy("place.key")
+        .agg(F.collect_set("place.line").alias("starts"))
     )
     return _without(keyed.withColumn("key", key), later, run_lines, kind)
 
