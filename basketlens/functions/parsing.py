@@ -63,12 +63,24 @@ def token_is_valid(t: Column) -> Column:
     return whole_number(t).isNotNull()
 
 
-def purchase_timestamp(c: Column) -> Column:
+def formatted_timestamp(c: Column, date_format: str) -> Column:
+    """Parse text of exactly one date format (a Spark datetime pattern) as
+    ``timestamp_ntz``; null for other texts and impossible dates.
+
+    The text is read as UTC, so daylight saving of the session's zone can't move it.
+    """
+    moment = F.try_to_timestamp(F.concat(strip_whitespace(c), F.lit(" Z")), F.lit(f"{date_format} X"))
+    seconds = (F.unix_micros(moment).cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
+def purchase_timestamp(c: Column, date_format: str | None = None) -> Column:
     """Parse the purchase date of a record as ``timestamp_ntz``.
 
     Accepts ``YYYY-MM-DD`` optionally followed by a space or ``T`` and
     ``HH:MM``, ``HH:MM:SS`` or ``HH:MM:SS.fraction``. Any other form, and
-    impossible calendar values such as 2024-02-30, give null.
+    impossible calendar values such as 2024-02-30, give null, unless the text
+    has the additional ``date_format``.
     """
     t = strip_whitespace(c)
     spaced = F.regexp_replace(t, "T", " ")
@@ -77,7 +89,8 @@ def purchase_timestamp(c: Column) -> Column:
         .when(F.length(spaced) == 16, F.concat(spaced, F.lit(":00")))
         .otherwise(spaced)
     )
-    return F.when(t.rlike(ISO_DATETIME), normalized.try_cast("timestamp_ntz"))
+    iso = F.when(t.rlike(ISO_DATETIME), normalized.try_cast("timestamp_ntz"))
+    return iso if date_format is None else F.coalesce(iso, formatted_timestamp(c, date_format))
 
 
 def split_tokens(c: Column) -> Column:

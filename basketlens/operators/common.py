@@ -59,6 +59,16 @@ def basket_key() -> list[str]:
     return ["source_file", "transaction_id"]
 
 
+def per_basket(items: DataFrame, *columns: str) -> DataFrame:
+    """``units`` of each combination of ``columns`` within one basket.
+
+    The grouping reuses the partitioning of the loader, so counting baskets
+    afterwards is a plain count that is combined before its exchange, where a
+    distinct count would shuffle every basket id.
+    """
+    return items.groupBy(*basket_key(), *columns).agg(F.count(F.lit(1)).alias("units"))
+
+
 def global_rank(df: DataFrame, key: str, rank_col: str = "rank") -> DataFrame:
     """Number rows 1, 2, ... in ascending order of a unique ``key`` without
     gathering them in one task.

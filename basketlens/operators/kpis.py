@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import round_half_up, safe_ratio
-from basketlens.operators.common import UNCATEGORIZED, attach_single_row, global_rank, top_n
+from basketlens.operators.common import UNCATEGORIZED, attach_single_row, global_rank, per_basket, top_n
 from basketlens.operators.load import loaded_sql
 
 
@@ -158,17 +158,15 @@ def category_share_all(items: DataFrame) -> DataFrame:
 
 def top_products_by_baskets(items: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products present in most baskets (repeats and fan-out add nothing)."""
-    per_product = items.groupBy("product_id").agg(
-        F.count_distinct("transaction_uid").alias("baskets")
-    )
+    per_product = per_basket(items, "product_id").groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
     ranked = top_n(per_product, n, [F.desc("baskets"), F.asc("product_id")])
     return ranked.select("rank", "product_id", "baskets")
 
 
 def category_frequency(transactions: DataFrame, items: DataFrame) -> DataFrame:
     """Share of all baskets (empty ones included) holding each category name."""
-    per_name = items.groupBy("category_name").agg(
-        F.count_distinct("transaction_uid").alias("baskets")
+    per_name = (
+        per_basket(items, "category_name").groupBy("category_name").agg(F.count(F.lit(1)).alias("baskets"))
     )
     total = transactions.agg(F.count(F.lit(1)).alias("total_transactions"))
     return attach_single_row(per_name, total).select(
@@ -178,10 +176,15 @@ def category_frequency(transactions: DataFrame, items: DataFrame) -> DataFrame:
 
 def product_reach(items: DataFrame) -> DataFrame:
     """Units, baskets and known customers of every sold product."""
-    return items.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("units"),
-        F.count_distinct("transaction_uid").alias("baskets"),
-        F.count_distinct("customer_id").alias("customers"),
+    per_customer = (
+        per_basket(items, "product_id", "customer_id")
+        .groupBy("product_id", "customer_id")
+        .agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("baskets"))
+    )
+    return per_customer.groupBy("product_id").agg(
+        F.sum("units").alias("units"),
+        F.sum("baskets").alias("baskets"),
+        F.count("customer_id").alias("customers"),
     )
 
 

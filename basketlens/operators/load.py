@@ -80,11 +80,11 @@ def transaction_uid(source_file, line_no):
     return F.concat(base, F.lit("-"), line_no.cast("string"))
 
 
-def typed_transactions(records: DataFrame) -> DataFrame:
+def typed_transactions(records: DataFrame, date_format: str | None = None) -> DataFrame:
     """Type already deduplicated records as transactions (no shuffle)."""
     return records.select(
         transaction_uid(F.col("source_file"), F.col("line_no")).alias("transaction_uid"),
-        purchase_timestamp(F.col("purchase_date")).alias("date"),
+        purchase_timestamp(F.col("purchase_date"), date_format).alias("date"),
         null_text(F.col("store_id")).alias("store_id"),
         null_text(F.col("customer_id")).alias("customer_id"),
         null_text(F.col("product_list")).alias("product_list"),
@@ -93,9 +93,10 @@ def typed_transactions(records: DataFrame) -> DataFrame:
     )
 
 
-def read_transactions(receipts: DataFrame) -> DataFrame:
-    """One typed transaction per receipt record, keyed by ``transaction_uid``."""
-    return typed_transactions(receipt_records(receipts))
+def read_transactions(receipts: DataFrame, date_format: str | None = None) -> DataFrame:
+    """One typed transaction per receipt record, keyed by ``transaction_uid``.
+    Dates are ISO dates, or have the additional ``date_format``."""
+    return typed_transactions(receipt_records(receipts), date_format)
 
 
 def explode_units(transactions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import round_half_even, safe_ratio
-from basketlens.operators.common import attach_single_row, top_n
+from basketlens.operators.common import attach_single_row, per_basket, top_n
 from basketlens.operators.load import loaded_sql
 
 # Spanish weekday names, Monday first.
@@ -146,12 +146,9 @@ def weekday_intensity(profile: DataFrame) -> DataFrame:
 def units_per_week(items: DataFrame) -> DataFrame:
     """Units and baskets per Monday-starting week."""
     return (
-        items.filter(F.col("date").isNotNull())
+        per_basket(items.filter(F.col("date").isNotNull()), "date")
         .groupBy(F.trunc(_day(), "week").alias("week"))
-        .agg(
-            F.count(F.lit(1)).alias("units"),
-            F.count_distinct("transaction_uid").alias("transactions"),
-        )
+        .agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("transactions"))
     )
 
 

@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.parsing import null_text, purchase_timestamp, split_tokens, token_is_valid
+from basketlens.functions.parsing import (
+    WHITESPACE_CLASS,
+    formatted_timestamp,
+    null_text,
+    purchase_timestamp,
+    split_tokens,
+    token_is_valid,
+)
 from basketlens.operators.load import (
     RECEIPT_FILE_SUFFIX,
     loaded_sql,
     receipt_records,
     transaction_uid,
     _sql_null_text,
+    _sql_strip,
     _sql_timestamp,
     _sql_whole_number,
 )
-from basketlens.functions.parsing import WHITESPACE_CLASS
 
 
-def quarantine_bad_receipts(receipts: DataFrame) -> DataFrame:
+def quarantine_bad_receipts(receipts: DataFrame, date_format: str | None = None) -> DataFrame:
     """One row per receipt record and defect found in it.
 
     Reasons: ``bad_date`` (date given but unreadable; detail is the raw text),
@@ -35,7 +42,7 @@ def quarantine_bad_receipts(receipts: DataFrame) -> DataFrame:
         F.struct(
             F.lit("bad_date").alias("reason"),
             F.col("purchase_date").alias("detail"),
-            (raw_date.isNotNull() & purchase_timestamp(F.col("purchase_date")).isNull()).alias("hit"),
+            (raw_date.isNotNull() & purchase_timestamp(F.col("purchase_date"), date_format).isNull()).alias("hit"),
         ),
         F.struct(F.lit("no_date").alias("reason"), no_text.alias("detail"), raw_date.isNull().alias("hit")),
         F.struct(
@@ -164,6 +171,21 @@ def file_arrival_lag(transactions: DataFrame, landing_log: DataFrame) -> DataFra
     )
 
 
+def recovered_dates(receipts: DataFrame, date_format: str) -> DataFrame:
+    """Purchase dates that the loader can't read, read again with ``date_format``.
+
+    One row per record with such a date; ``date`` stays null where the text
+    doesn't have the format either.
+    """
+    raw = F.col("purchase_date")
+    unread = receipt_records(receipts).filter(null_text(raw).isNotNull() & purchase_timestamp(raw).isNull())
+    return unread.select(
+        transaction_uid(F.col("source_file"), F.col("line_no")).alias("transaction_uid"),
+        "purchase_date",
+        formatted_timestamp(raw, date_format).alias("date"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL of the results over the raw tables, for the tests.
 # ---------------------------------------------------------------------------
@@ -198,6 +220,21 @@ UNION ALL SELECT uid, 'bad_token', bad[1] FROM q WHERE len(bad) > 0
 """
 )
 
+RECOVER_BAD_DATES_SQL = loaded_sql(
+    f""",
+r AS (
+    SELECT regexp_replace(source_file, '_Tran\\.csv$', '') || '-' || CAST(line_no AS VARCHAR) AS transaction_uid,
+           purchase_date, {_sql_strip('purchase_date')} AS stripped
+    FROM records
+    WHERE ({_sql_null_text('purchase_date')}) IS NOT NULL AND ({_sql_timestamp('purchase_date')}) IS NULL
+)
+SELECT transaction_uid, purchase_date,
+       CASE WHEN regexp_matches(stripped, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}$')
+            THEN try_strptime(stripped, '%d/%m/%Y %H:%M') END AS date
+FROM r
+"""
+)
+
 FILE_INGEST_SUMMARY_SQL = loaded_sql(
     """,
 sizes AS (

@@ -20,13 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators import scoring
-from basketlens.operators.common import DEFAULT_BROADCAST_ROWS, broadcast_if_small, top_n
+from basketlens.operators.common import DEFAULT_BROADCAST_ROWS, basket_key, broadcast_if_small, per_basket, top_n
 from basketlens.operators.load import loaded_sql
 
 # Units a product needs to take part in recommendations.
 DEFAULT_MIN_ITEM_SUPPORT = 30
 # Recommendations kept per product or customer.
 DEFAULT_TOP_N = 10
+# Values that make sense for both, ends included.
+MIN_ITEM_SUPPORT_RANGE, TOP_N_RANGE = (5, 200), (3, 20)
 # Decimals kept of customer scores before ranking, so float summation order
 # cannot change the ranking.
 SCORE_DECIMALS = 9
@@ -162,6 +164,58 @@ def customer_recommendations(
     return ranked.select("customer_id", "rank", "product_id", "support", "score")
 
 
+def check_range(name: str, value: int, allowed: tuple[int, int]) -> None:
+    """Raise ``ValueError`` unless ``value`` lies within ``allowed``, ends included."""
+    if not allowed[0] <= value <= allowed[1]:
+        raise ValueError(f"{name} must be from {allowed[0]} to {allowed[1]}, not {value}")
+
+
+def recommendation_lookup(
+    items: DataFrame,
+    labels: DataFrame,
+    product_id: int | None,
+    customer_id: str | None,
+    min_item_support: int = DEFAULT_MIN_ITEM_SUPPORT,
+    top: int = DEFAULT_TOP_N,
+) -> DataFrame:
+    """Labelled recommendations for one product and for one customer.
+
+    The rows equal those of ``product_recommendations`` and
+    ``customer_recommendations`` for these ids. Only baskets that hold the product,
+    or one that the customer owns, are paired up. An id that is unknown or null, or
+    has no recommendations, gives no rows of its ``kind``.
+    """
+    check_range("min_item_support", min_item_support, MIN_ITEM_SUPPORT_RANGE)
+    check_range("top", top, TOP_N_RANGE)
+    support = item_support(items, min_item_support)
+    owned = items.filter(F.col("customer_id") == F.lit(customer_id)).select("product_id").distinct()
+    bases = owned.unionByName(support.select("product_id").filter(F.col("product_id") == F.lit(product_id))).distinct()
+    baskets = frequent_baskets(items, support)
+    holding = per_basket(items.join(bases, "product_id", "left_semi")).select(*basket_key())
+    edges = recommendation_edges(pair_counts(baskets.join(holding, basket_key(), "left_semi")), support)
+
+    of_product = product_recommendations(edges.filter(F.col("base_product_id") == F.lit(product_id)), top).select(
+        F.lit("product").alias("kind"),
+        F.col("base_product_id").cast("string").alias("base_id"),
+        "rank",
+        "product_id",
+        "support",
+        F.col("confidence").alias("score"),
+    )
+    candidates = (
+        edges.join(owned.withColumnRenamed("product_id", "base_product_id"), "base_product_id", "left_semi")
+        .join(owned, "product_id", "left_anti")
+        .groupBy("product_id")
+        .agg(F.sum("support").alias("support"), F.round(F.sum("confidence"), SCORE_DECIMALS).alias("score"))
+    )
+    of_customer = top_n(candidates, top, [F.desc("score"), F.desc("support"), F.asc("product_id")]).select(
+        F.lit("customer").alias("kind"), F.lit(customer_id).alias("base_id"), "rank", "product_id", "support", "score"
+    )
+    # At most twice ``top`` rows.
+    found = F.broadcast(of_product.unionByName(of_customer))
+    return labels.join(found, "product_id").select("kind", "base_id", "rank", "product_id", "label", "support", "score")
+
+
 def category_cooccurrence(items: DataFrame) -> DataFrame:
     """Baskets holding each pair of distinct category ids."""
     sets = basket_sets(items, "category_id")
@@ -217,9 +271,7 @@ WHERE rank <= {DEFAULT_TOP_N}
 """
 )
 
-CUSTOMER_RECOMMENDATIONS_SQL = loaded_sql(
-    _PAIRS_SQL
-    + f""",
+_CUSTOMER_RANKS_SQL = f""",
 owned AS (SELECT DISTINCT customer_id, product_id FROM items WHERE customer_id IS NOT NULL),
 cand AS (
     SELECT o.customer_id, e.product_id, sum(e.confidence) AS score, sum(e.support) AS support
@@ -230,11 +282,36 @@ fresh AS (
     SELECT c.customer_id, c.product_id, CAST(c.support AS BIGINT) AS support,
            round(c.score, {SCORE_DECIMALS}) AS score
     FROM cand c ANTI JOIN owned o ON o.customer_id = c.customer_id AND o.product_id = c.product_id
+),
+customer_ranks AS (
+    SELECT customer_id, CAST(rank AS INTEGER) AS rank, product_id, support, score FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, support DESC, product_id)
+                  AS rank FROM fresh)
+    WHERE rank <= {DEFAULT_TOP_N}
 )
-SELECT customer_id, CAST(rank AS INTEGER) AS rank, product_id, support, score FROM (
-    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, support DESC, product_id)
-              AS rank FROM fresh)
-WHERE rank <= {DEFAULT_TOP_N}
+"""
+
+CUSTOMER_RECOMMENDATIONS_SQL = loaded_sql(_PAIRS_SQL + _CUSTOMER_RANKS_SQL + "SELECT * FROM customer_ranks")
+
+RECOMMENDATION_LOOKUP_SQL = loaded_sql(
+    _PAIRS_SQL
+    + _CUSTOMER_RANKS_SQL
+    + f""",
+chosen AS (
+    SELECT 'product' AS kind, CAST(base AS VARCHAR) AS base_id,
+           CAST(row_number() OVER (ORDER BY confidence DESC, support DESC, product_id) AS INTEGER) AS rank,
+           product_id, CAST(support AS BIGINT) AS support, confidence AS score
+    FROM edges WHERE base = (SELECT min(product_id) FROM items)
+    UNION ALL
+    SELECT 'customer', customer_id, rank, product_id, support, score
+    FROM customer_ranks WHERE customer_id = (SELECT min(customer_id) FROM transactions)
+),
+labels AS (
+    SELECT product_id, 'Product ' || product_id || ' (' || min(category_name) || ')' AS label
+    FROM items GROUP BY product_id
+)
+SELECT kind, base_id, rank, c.product_id, label, support, score
+FROM chosen c JOIN labels USING (product_id) WHERE rank <= {DEFAULT_TOP_N}
 """
 )
 

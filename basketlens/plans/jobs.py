@@ -106,6 +106,19 @@ def quarantine_bad_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(quality.quarantine_bad_receipts(receipts), os.path.join(out, "quarantine"))
 
 
+def recover_bad_dates(spark: SparkSession, base_dir: str, date_format: str = "dd/MM/yyyy HH:mm") -> DataFrame:
+    """Read quarantined purchase dates again with an explicit format.
+
+    Writes the transactions with the recovered dates, the quarantine without them,
+    and the returned table of every date that was read again.
+    """
+    receipts = tables.read_receipts(spark, base_dir)
+    out = new_run_dir(spark, "recovered-dates")
+    write_table(load.read_transactions(receipts, date_format), os.path.join(out, "transactions"))
+    write_table(quality.quarantine_bad_receipts(receipts, date_format), os.path.join(out, "quarantine"))
+    return write_table(quality.recovered_dates(receipts, date_format), os.path.join(out, "recovered"))
+
+
 def skipped_receipt_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.skipped_files(tables.read_receipts(spark, base_dir))
 
@@ -453,6 +466,25 @@ def customer_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(recs, os.path.join(new_run_dir(spark, "recommendations"), "customer_recommendations"))
 
 
+def recommendation_lookup(
+    spark: SparkSession,
+    base_dir: str,
+    product_id: int | None = None,
+    customer_id: str | None = None,
+    min_item_support: int = recommend.DEFAULT_MIN_ITEM_SUPPORT,
+    top_n: int = recommend.DEFAULT_TOP_N,
+) -> DataFrame:
+    """Recommendations for one product and one customer, by default those with the smallest ids."""
+    data = _data(spark, base_dir)
+    if customer_id is None:
+        customer_id = data.transactions.agg(F.min("customer_id")).first()[0]
+    out = os.path.join(new_run_dir(spark, "recommendations"), "items")
+    items = write_table(data.items.select("source_file", "transaction_id", "transaction_uid", "customer_id", "product_id", "category_name"), out)
+    if product_id is None:
+        product_id = items.agg(F.min("product_id")).first()[0]
+    return recommend.recommendation_lookup(items, kpis.product_labels(items), product_id, customer_id, min_item_support, top_n)
+
+
 def category_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.category_cooccurrence(_data(spark, base_dir).items)
 

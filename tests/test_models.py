@@ -151,3 +151,29 @@ def test_one_customer_is_projected_to_the_origin(spark):
 
     z = spark.createDataFrame([("a", 0.0, 0.0, 0.0, 0.0, 0.0)], ["customer_id", *segments.Z_NAMES])
     assert segments.pca_projection(z, segments.pca_components(z)).collect() == [("a", 0.0, 0.0)]
+
+
+def test_lookup_equals_the_tables_for_all_ids(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    products = jobs.product_recommendations(spark, base)
+    customers = jobs.customer_recommendations(spark, base)
+    product_id = products.agg(F.max("base_product_id")).first()[0]
+    customer_id = customers.agg(F.max("customer_id")).first()[0]
+    found = jobs.recommendation_lookup(spark, base, product_id, customer_id).collect()
+    for kind, table, key, chosen, score in (
+        ("product", products, "base_product_id", product_id, "confidence"),
+        ("customer", customers, "customer_id", customer_id, "score"),
+    ):
+        wanted = table.filter(F.col(key) == chosen).select("rank", "product_id", "support", F.round(score, 9)).collect()
+        rows = [(r.rank, r.product_id, r.support, round(r.score, 9)) for r in found if r.kind == kind]
+        assert wanted and sorted(rows) == sorted(map(tuple, wanted))
+    assert all(r.label.startswith(f"Product {r.product_id} (") for r in found)
+
+
+def test_lookup_of_unknown_ids_and_bad_parameters(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    assert jobs.recommendation_lookup(spark, base, -1, "nobody").count() == 0
+    with pytest.raises(ValueError):
+        jobs.recommendation_lookup(spark, base, -1, "nobody", min_item_support=4)
+    with pytest.raises(ValueError):
+        jobs.recommendation_lookup(spark, base, -1, "nobody", top_n=21)

@@ -55,3 +55,13 @@ def test_basket_grouping_reuses_the_dedupe_partitioning(spark, base):
     start = next(i for i, line in enumerate(lines) if "collect_set" in line)
     first_exchange = next(line for line in lines[start:] if "Exchange" in line and "Broadcast" not in line)
     assert "hashpartitioning(source_file" in first_exchange
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.top_products_by_baskets, jobs.category_frequency, jobs.product_reach, jobs.units_per_week],
+    ids=lambda j: j.__name__,
+)
+def test_counting_baskets_never_shuffles_their_ids(spark, base, job):
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan_text(job(spark, base)))
+    assert keys and not any("transaction_uid" in k or "transaction_id" in k for k in keys)
