@@ -9,10 +9,12 @@ part) order the chunks, so the stream of ids can be read in order from many task
 from __future__ import annotations
 
 import json
+import os
+import re
+import struct
 from functools import lru_cache
 
 import numpy as np
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
@@ -25,20 +27,19 @@ from basketlens.session import new_run_dir
 # A chunk ends with the document that brings it to this many ids.
 CHUNK_IDS = 1 << 20
 
-# The pieces that a byte-level tokenizer encodes one by one.
-_PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
+# A word with the white space before it, by the characters that Unicode calls White_Space.
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_PIECES = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 _KNOWN_PIECES = 300_000
 
 
 class PieceEncoder:
     """Encodes texts with a tokenizer, remembering the ids of pieces that it has met.
 
-    Byte-level tokenizers encode words and runs of punctuation independently, so the
-    library needs to see each piece only once. Texts that hold one of the tokenizer's
-    special strings, and all texts of other tokenizers, are encoded whole.
+    Byte-level tokenizers never join a character with white space that follows it, so
+    texts can be cut there, and the library needs to see each piece only once. Texts
+    that hold one of the tokenizer's special strings, and all texts of other
+    tokenizers, are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -55,8 +56,8 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(x.ids)}I", *x.ids) for x in found]
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
@@ -74,6 +75,7 @@ class PieceEncoder:
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> PieceEncoder:
     """The encoder of this Python process; later tasks go on with the pieces it knows."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return PieceEncoder(tokenizer_json)
 
 
