@@ -30,11 +30,11 @@ CHUNK_IDS = 1 << 20
 # A word with the white space before it, by the characters that Unicode calls White_Space.
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
-_KNOWN_PIECES = 300_000
+_KNOWN_PIECES = 400_000
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizer, remembering the ids of pieces that it has met.
+    """Encodes texts with a tokenizer, remembering the ids of pieces that it has met lately.
 
     Byte-level tokenizers never join a character with white space that follows it, so
     texts can be cut there, and the library needs to see each piece only once. Texts
@@ -54,6 +54,7 @@ class PieceEncoder:
         )
         self.special = [token["content"] for token in config.get("added_tokens") or []]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -64,11 +65,13 @@ class PieceEncoder:
         if not self.by_piece or any(token in text for token in self.special):
             return self._whole([text])[0]
         pieces = _PIECES.findall(text)
-        if new := [piece for piece in dict.fromkeys(pieces) if piece not in self.known]:
-            if len(self.known) > _KNOWN_PIECES:
-                self.known.clear()
-                new = list(dict.fromkeys(pieces))
-            self.known.update(zip(new, self._whole(new), strict=True))
+        if len(self.known) > _KNOWN_PIECES:
+            self.older, self.known = self.known, {}
+        new = set(pieces).difference(self.known)
+        again = new & self.older.keys()
+        self.known.update((piece, self.older[piece]) for piece in again)
+        if unmet := list(new - again):
+            self.known.update(zip(unmet, self._whole(unmet), strict=True))
         return b"".join(map(self.known.__getitem__, pieces))
 
 
