@@ -216,6 +216,30 @@ def recommendation_lookup(
     return labels.join(found, "product_id").select("kind", "base_id", "rank", "product_id", "label", "support", "score")
 
 
+def split_last_baskets(transactions: DataFrame, items: DataFrame) -> DataFrame:
+    """Items with ``held_out``: whether they belong to the last dated basket of a known
+    customer (of equally late ones, that with the greatest uid)."""
+    dated = transactions.filter(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
+    last = top_n(dated, 1, [F.desc("date"), F.desc("transaction_uid")], ["customer_id"])
+    marked = items.join(last.select(*basket_key(), F.lit(True).alias("held_out")), basket_key(), "left")
+    return marked.select(
+        *basket_key(), "transaction_uid", "customer_id", "product_id", F.coalesce("held_out", F.lit(False)).alias("held_out")
+    )
+
+
+def hits_by_rank(recommendations: DataFrame, held_out: DataFrame) -> DataFrame:
+    """For each rank, the customers with a held-out basket and a recommendation there,
+    and the share of them whose basket holds the recommended product."""
+    bought = owned_products(held_out)
+    judged = recommendations.join(bought.select("customer_id").distinct(), "customer_id", "left_semi")
+    found = judged.join(bought.withColumn("hit", F.lit(1)), ["customer_id", "product_id"], "left")
+    return (
+        found.groupBy("rank")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count("hit").alias("hits"))
+        .withColumn("precision", F.col("hits") / F.col("customers"))
+    )
+
+
 def category_cooccurrence(items: DataFrame) -> DataFrame:
     """Baskets holding each pair of distinct category ids."""
     sets = basket_sets(items, "category_id")

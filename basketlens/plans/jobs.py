@@ -6,9 +6,10 @@ folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import (
@@ -359,8 +360,8 @@ def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
 class _Segmentation:
     """Features, z-scores and the best fit, computed once per job."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, k: int = segments.DEFAULT_K):
-        self.features = customer_features(spark, base_dir).persist()
+    def __init__(self, features: DataFrame, k: int = segments.DEFAULT_K):
+        self.features = features.persist()
         self.stats = segments.scaling_stats(self.features).persist()
         self.z = segments.apply_scaling(self.features, self.stats).persist()
         self.empty = self.features.limit(1).count() == 0
@@ -373,7 +374,7 @@ class _Segmentation:
 
 
 def kmeans_segments(spark: SparkSession, base_dir: str, k: int = segments.DEFAULT_K) -> DataFrame:
-    return _Segmentation(spark, base_dir, k).segments()
+    return _Segmentation(customer_features(spark, base_dir), k).segments()
 
 
 def pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -387,21 +388,21 @@ def segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments.segment_profile(kmeans_segments(spark, base_dir))
 
 
-def customer_segmentation(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Features, scaling, K-Means (k = 4), projection and profile, stored.
-
-    Writes the segments and segment_profile tables to ``run_dir``; an empty feature table
-    skips the fit and stores empty tables.
-    """
-    seg = _Segmentation(spark, base_dir)
-    out = run_dir or new_run_dir(spark, "segmentation")
-    assigned = seg.segments()
+def segmented_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Features, segment (k = 4) and projection of every customer; an empty feature
+    table skips the fit."""
+    seg = _Segmentation(customer_features(spark, base_dir))
     if seg.empty:
         proj = seg.z.select("customer_id", F.lit(0.0).alias("pca1"), F.lit(0.0).alias("pca2"))
     else:
         proj = segments.pca_projection(seg.z, segments.pca_components(seg.z))
-    table = assigned.join(proj, "customer_id")
-    stored = write_table(table, os.path.join(out, "segments"))
+    return seg.segments().join(proj, "customer_id")
+
+
+def customer_segmentation(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Writes the segments and segment_profile tables to ``run_dir`` and returns the segments."""
+    out = run_dir or new_run_dir(spark, "segmentation")
+    stored = write_table(segmented_customers(spark, base_dir), os.path.join(out, "segments"))
     write_table(segments.segment_profile(stored), os.path.join(out, "segment_profile"))
     return stored
 
@@ -413,19 +414,49 @@ def kmeans_cost_by_k(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments.kmeans_cost_by_k(spark, z)
 
 
+def _stored_model(spark: SparkSession, seg: _Segmentation) -> Callable[[DataFrame], DataFrame]:
+    """Store scaling statistics and numbered centroids, reload them, and return a
+    function that scores customer features with the stored copies."""
+    out = new_run_dir(spark, "segment-model")
+    stats = write_table(seg.stats, os.path.join(out, "scaling"))
+    table = write_table(segments.centroid_table(spark, seg.fit), os.path.join(out, "centroids"))
+    nearest = segments.nearest_centroid(segments.centroids_from_table(table)).alias("cluster")
+    return lambda features: segments.apply_scaling(features, stats).select("customer_id", nearest)
+
+
 def persist_segment_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit, store scaling statistics and the numbered centroids, reload them and
-    score every customer from the stored copies."""
-    seg = _Segmentation(spark, base_dir)
+    """Fit and store the segment model, and score every customer with the stored copy."""
+    seg = _Segmentation(customer_features(spark, base_dir))
     if seg.empty:
         return seg.features.select("customer_id", F.lit(None).cast("int").alias("cluster"))
-    out = new_run_dir(spark, "segment-model")
-    write_table(seg.stats, os.path.join(out, "scaling"))
-    write_table(segments.centroid_table(spark, seg.fit), os.path.join(out, "centroids"))
-    stats = spark.read.parquet(os.path.join(out, "scaling"))
-    centroids = segments.centroids_from_table(spark.read.parquet(os.path.join(out, "centroids")))
-    z = segments.apply_scaling(seg.features, stats)
-    return z.select("customer_id", segments.nearest_centroid(centroids).alias("cluster"))
+    return _stored_model(spark, seg)(seg.features)
+
+
+def segment_migration(
+    spark: SparkSession, base_dir: str, cut: str = "2024-01-01", k: int = segments.DEFAULT_K
+) -> DataFrame:
+    """Segment of every customer before the day ``cut`` and from then on.
+
+    The model is fitted to the earlier baskets, stored, and scores the later ones with
+    the earlier scaling. A customer without baskets in a period has no segment there;
+    undated baskets take no part. Without earlier customers there are no rows.
+    """
+    recommend.check_range("k", k, (segments.K_RANGE[0], segments.K_RANGE[-1]))
+    data = _data(spark, base_dir)
+    start = F.lit(cut).cast("timestamp_ntz")
+
+    def features(in_period: Column) -> DataFrame:
+        return customers.customer_features(data.transactions.filter(in_period), data.items.filter(in_period))
+
+    seg = _Segmentation(features(F.col("date") < start), k)
+    if seg.empty:
+        moves = spark.createDataFrame([], "customer_id string, cluster_before int, cluster_after int")
+    else:
+        score = _stored_model(spark, seg)
+        before = score(seg.features).withColumnRenamed("cluster", "cluster_before")
+        after = score(features(F.col("date") >= start)).withColumnRenamed("cluster", "cluster_after")
+        moves = before.join(after, "customer_id", "full")
+    return write_table(moves, os.path.join(new_run_dir(spark, "segment-moves"), "moves"))
 
 
 # --- recommendations ---------------------------------------------------------
@@ -446,23 +477,23 @@ def pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.pair_counts(recommend.frequent_baskets(items, recommend.item_support(items)))
 
 
-def _edges(items: DataFrame) -> DataFrame:
+def item_edges(items: DataFrame, min_item_support: int = recommend.DEFAULT_MIN_ITEM_SUPPORT) -> DataFrame:
     """Recommendation edges, persisted: both recommenders read them twice."""
-    support = recommend.item_support(items).persist()
+    support = recommend.item_support(items, min_item_support).persist()
     pairs = recommend.pair_counts(recommend.frequent_baskets(items, support))
     return recommend.recommendation_edges(pairs, support).persist()
 
 
 def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes and returns the product recommendations table."""
-    recs = recommend.product_recommendations(_edges(_data(spark, base_dir).items))
+    recs = recommend.product_recommendations(item_edges(_data(spark, base_dir).items))
     return write_table(recs, os.path.join(new_run_dir(spark, "recommendations"), "product_recommendations"))
 
 
 def customer_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes and returns the customer recommendations table."""
     items = _data(spark, base_dir).items
-    recs = recommend.customer_recommendations(items, _edges(items))
+    recs = recommend.customer_recommendations(items, item_edges(items))
     return write_table(recs, os.path.join(new_run_dir(spark, "recommendations"), "customer_recommendations"))
 
 
@@ -485,6 +516,23 @@ def recommendation_lookup(
     return recommend.recommendation_lookup(items, kpis.product_labels(items), product_id, customer_id, min_item_support, top_n)
 
 
+def recommendation_backtest(
+    spark: SparkSession,
+    base_dir: str,
+    min_item_support: int = recommend.DEFAULT_MIN_ITEM_SUPPORT,
+    top_n: int = recommend.DEFAULT_TOP_N,
+) -> DataFrame:
+    """How often customers' last baskets hold what the baskets before them recommend, by rank."""
+    recommend.check_range("min_item_support", min_item_support, recommend.MIN_ITEM_SUPPORT_RANGE)
+    recommend.check_range("top_n", top_n, recommend.TOP_N_RANGE)
+    data = _data(spark, base_dir)
+    split = recommend.split_last_baskets(data.transactions, data.items)
+    split = write_table(split, os.path.join(new_run_dir(spark, "backtest"), "items"))
+    training = split.filter("NOT held_out")
+    recs = recommend.customer_recommendations(training, item_edges(training, min_item_support), top_n)
+    return recommend.hits_by_rank(recs, split.filter("held_out"))
+
+
 def category_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.category_cooccurrence(_data(spark, base_dir).items)
 
@@ -519,98 +567,3 @@ def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_products_per_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_distinct_products_per_store(_data(spark, base_dir).items)
-
-
-# --- publishing --------------------------------------------------------------
-
-METRICS_SCHEMA = "analitica"
-MODELS_SCHEMA = "ml_resultados"
-
-METRIC_TABLES = {
-    "kpi_summary": kpi_summary,
-    "top_products": top_products,
-    "top_customers": top_customers,
-    "top_categories": top_categories,
-    "transactions_per_day": transactions_per_day,
-    "units_per_day": units_per_day,
-    "customer_units": customer_units,
-    "boxplot_stats": boxplot_stats,
-    "correlation_cells": correlation_cells,
-    "weekday_profile": weekday_profile,
-    "store_activity": store_activity,
-    "frequency_histogram": frequency_histogram,
-}
-
-MODEL_TABLES = {
-    "customer_segmentation": customer_segmentation,
-    "segment_profile": segment_profile,
-    "product_recommendations": product_recommendations,
-    "customer_recommendations": customer_recommendations,
-    "association_rules": association_rules,
-}
-
-
-def publish_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store metric tables in schema ``analitica`` and model results in schema
-    ``ml_resultados``; report the stored row counts, read back.
-
-    Each run writes its tables to a new folder under the shared folder and
-    points the catalog tables at it (drop, then create over the new location),
-    so a rerun replaces every table's contents and never appends to them.
-    """
-    from basketlens.session import shared_dir
-
-    run = new_run_dir(spark, "published")
-    counts = []
-    with shared_load(spark, base_dir):
-        for schema, jobs_by_table in ((METRICS_SCHEMA, METRIC_TABLES), (MODELS_SCHEMA, MODEL_TABLES)):
-            location = os.path.join(shared_dir(spark), "published", f"{schema}.db")
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{location}'")
-            for table, job in jobs_by_table.items():
-                path = os.path.join(run, schema, table)
-                job(spark, base_dir).write.parquet(path)
-                name = f"{schema}.{table}"
-                spark.sql(f"DROP TABLE IF EXISTS {name}")
-                spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-                counts.append((schema, table, spark.table(name).count()))
-    return spark.createDataFrame(counts, "schema_name string, table_name string, row_count bigint")
-
-
-def refresh_results(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """Reload everything and return the dashboard's result tables by name.
-
-    The loaded transactions and items are persisted once and shared by all
-    results, so the raw receipts are read and deduplicated a single time.
-    """
-    d = _data(spark, base_dir).persisted()
-    tx_day = patterns.transactions_per_day(d.transactions)
-    units_day = patterns.units_per_day(d.items)
-    units = customers.customer_units(d.items)
-    features = customers.customer_features(d.transactions, d.items)
-    top = kpis.top_categories(d.items)
-    stats = customers.boxplot_stats(units)
-    matrix = customers.feature_correlation(features)
-    histogram = patterns.frequency_histogram(spark, d.transactions)
-    profile = patterns.weekday_profile(d.transactions, d.items)
-    return {
-        "kpi_summary": kpis.kpi_summary(d.transactions, d.items),
-        "top_products": kpis.top_products(d.items),
-        "top_customers": kpis.top_customers(d.transactions),
-        "top_categories": top,
-        "category_share": kpis.category_share(top),
-        "uncategorized_share": kpis.uncategorized_share(top),
-        "transactions_per_day": tx_day,
-        "units_per_day": units_day,
-        "series_downsample": patterns.series_downsample(tx_day, units_day),
-        "weekday_profile": profile,
-        "weekday_intensity": patterns.weekday_intensity(profile),
-        "store_activity": patterns.store_activity(d.transactions, d.items),
-        "frequency_histogram": histogram,
-        "frequency_mode": patterns.frequency_mode(histogram),
-        "customer_units": units,
-        "customer_features": features,
-        "boxplot_stats": stats,
-        "boxplot_outliers": customers.boxplot_outliers(units, stats),
-        "feature_correlation": matrix,
-        "correlation_cells": customers.correlation_cells(matrix),
-    }

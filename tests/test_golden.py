@@ -205,14 +205,47 @@ def test_single_category_option_removes_fan_out(spark):
     assert rows(kpis.product_units(data.items).filter("product_id = 30"), "units") == [(2,)]
 
 
-def test_refresh_results_share_one_load(spark, data_dir):
+def test_refreshed_cells_equal_the_single_queries(spark, data_dir):
     import os
 
-    from basketlens.plans import jobs
+    from basketlens.plans import jobs, results
 
-    results = jobs.refresh_results(spark, os.path.join(data_dir, "sf0.001"))
-    assert results["kpi_summary"].count() == 1
-    assert results["top_products"].collect() == jobs.top_products(spark, os.path.join(data_dir, "sf0.001")).collect()
+    base = os.path.join(data_dir, "sf0.001")
+    cells = {(r.table_name, r.row_key, r.column_name): r for r in results.refresh_results(spark, base).collect()}
+    # No category of the ranking is the one for products without a category, so its share has no row.
+    assert jobs.uncategorized_share(spark, base).count() == 0
+    every = {*results.METRIC_TABLES, *results.MODEL_TABLES, *results.DERIVED_TABLES}
+    assert {name for name, _, _ in cells} == every - {"uncategorized_share"}
+    for r in jobs.top_products(spark, base).collect():
+        assert cells["top_products", str(r.rank), "label"].text_value == r.label
+        assert cells["top_products", str(r.rank), "units"].text_value == str(r.units)
+    mean = jobs.boxplot_stats(spark, base).first()["mean"]
+    assert math.isclose(cells["boxplot_stats", "", "mean"].number_value, mean)
+    for r in jobs.correlation_cells(spark, base).collect():
+        assert cells["correlation_cells", f"{r.x}|{r.y}", "value"].number_value == r.value
+    # Segments and their profile are from the same fit.
+    members = {}
+    for (name, _, column), cell in cells.items():
+        if (name, column) == ("customer_segmentation", "cluster"):
+            members[cell.model_value] = members.get(cell.model_value, 0) + 1
+    profile = {float(k): c.model_value for (n, k, col), c in cells.items() if (n, col) == ("segment_profile", "customers")}
+    assert members == profile and len(members) == 4
+    assert spark.table("analitica.weekday_intensity").count() == jobs.weekday_intensity(spark, base).count()
+
+
+def test_last_baskets_are_held_out_and_judged_by_rank(spark):
+    data = BasketData.from_raw(
+        receipts_df(spark, RECEIPTS), product_map_df(spark, PRODUCT_MAP), category_names_df(spark, CATEGORY_NAMES)
+    )
+    split = recommend.split_last_baskets(data.transactions, data.items)
+    assert split.count() == data.items.count()
+    held_out = split.filter("held_out")
+    assert {r.transaction_uid for r in held_out.collect()} == {"A-2", "B-0"}
+    # Made-up recommendations: c1 buys 40 and c2 doesn't buy 10; c3's last basket is empty.
+    recs = spark.createDataFrame(
+        [("c1", 1, 40), ("c1", 2, 99), ("c2", 1, 10), ("c3", 1, 20)], "customer_id string, rank int, product_id bigint"
+    )
+    assert sorted(map(tuple, recommend.hits_by_rank(recs, held_out).collect())) == [(1, 2, 1, 0.5), (2, 1, 0, 0.0)]
 
 
 def test_global_rank_over_many_partitions(spark):
@@ -229,7 +262,7 @@ def test_customer_scores_do_not_depend_on_blocks(spark, data_dir):
     from basketlens.plans import jobs
 
     items = BasketData.from_dir(spark, os.path.join(data_dir, "sf0.001")).items
-    edges = jobs._edges(items)
+    edges = jobs.item_edges(items)
     whole = recommend.customer_recommendations(items, edges).collect()
     blocked = recommend.customer_recommendations(items, edges, block_rows=2000).collect()
     assert whole and sorted(map(tuple, whole)) == sorted(map(tuple, blocked))
@@ -270,11 +303,11 @@ def test_recency_retention_and_store_profile_by_hand(spark):
 def test_publish_replaces_on_rerun(spark, data_dir):
     import os
 
-    from basketlens.plans import jobs
+    from basketlens.plans import jobs, results
 
     base = os.path.join(data_dir, "sf0.001")
-    first = {(r.schema_name, r.table_name): r.row_count for r in jobs.publish_results(spark, base).collect()}
-    second = {(r.schema_name, r.table_name): r.row_count for r in jobs.publish_results(spark, base).collect()}
+    first = {(r.schema_name, r.table_name): r.row_count for r in results.publish_results(spark, base).collect()}
+    second = {(r.schema_name, r.table_name): r.row_count for r in results.publish_results(spark, base).collect()}
     assert first == second and len(first) == 17
     assert spark.table("analitica.kpi_summary").count() == 1
     assert second[("ml_resultados", "customer_recommendations")] == jobs.customer_recommendations(spark, base).count()

@@ -177,3 +177,34 @@ def test_lookup_of_unknown_ids_and_bad_parameters(spark, data_dir):
         jobs.recommendation_lookup(spark, base, -1, "nobody", min_item_support=4)
     with pytest.raises(ValueError):
         jobs.recommendation_lookup(spark, base, -1, "nobody", top_n=21)
+
+
+def test_later_baskets_are_scored_with_the_earlier_segments(spark, small):
+    from basketlens.operators import customers
+
+    moves = {r.customer_id: r for r in jobs.segment_migration(spark, small, "2024-01-01", 3).collect()}
+    tx = jobs.read_transactions(spark, small)
+    items = jobs.load_basket_dataset(spark, small)
+    points = {}
+    for name, period in (("before", "date < '2024-01-01'"), ("after", "date >= '2024-01-01'")):
+        rows = customers.customer_features(tx.filter(period), items.filter(period)).collect()
+        points[name] = {r.customer_id: np.array([r[f] for f in customers.FEATURE_NAMES], float) for r in rows}
+    assert moves.keys() == points["before"].keys() | points["after"].keys()
+    early = np.array(list(points["before"].values()))
+    own = np.array([moves[c].cluster_before for c in points["before"]])
+    z = (early - early.mean(axis=0)) / early.std(axis=0)
+    centroids = np.array([z[own == i].mean(axis=0) for i in range(3)])
+    for customer, row in moves.items():
+        assert (row.cluster_before is None) == (customer not in points["before"])
+        assert (row.cluster_after is None) == (customer not in points["after"])
+        if row.cluster_after is not None:
+            at = (points["after"][customer] - early.mean(axis=0)) / early.std(axis=0)
+            distances = ((centroids - at) ** 2).sum(axis=1)
+            assert distances[row.cluster_after] <= distances.min() + 1e-9
+
+
+def test_backtest_laws(spark, small):
+    ranks = sorted(jobs.recommendation_backtest(spark, small, 5, 4).collect())
+    assert [r["rank"] for r in ranks] == [1, 2, 3, 4]
+    assert all(a.customers >= b.customers for a, b in zip(ranks, ranks[1:]))
+    assert all(0 <= r.hits <= r.customers and r.precision == r.hits / r.customers for r in ranks)
