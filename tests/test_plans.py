@@ -13,10 +13,6 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def optimized(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def base(data_dir):
     return os.path.join(data_dir, "sf0.001")
@@ -41,9 +37,8 @@ def test_no_python_and_no_sort_aggregate_of_items(spark, base, job):
 
 def test_scan_is_pruned_and_filtered(spark, base):
     df = jobs.top_customers(spark, base)
-    df.collect()
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "product_list" not in text.split("ReadSchema")[-1].split("\n")[0] or "product_list" not in optimized(df)
+    schemas = set(re.findall(r"ReadSchema: (\S+)", plan_text(df)))
+    assert schemas == {"struct<source_file:string,line_no:bigint,customer_id:string>"}
     assert "StringEndsWith(source_file,_Tran.csv)" in df._jdf.queryExecution().toString()
 
 
