@@ -169,11 +169,12 @@ def test_later_runs_of_lines_are_removed(spark):
     seen, expected = set(), {}
     for doc_id, text in rows:
         lines, gone = text.split("\n"), set()
-        for i in range(len(lines) - 2):
-            run = tuple(lines[i : i + 3])
-            if run in seen:
-                gone |= {i, i + 1, i + 2}
-            seen.add(run)
+        for i in range(len(lines)):
+            for run in (tuple(lines[i : i + n]) for n in (1, 2, 3) if i + n <= len(lines)):
+                if len(run) == 3 or len(" ".join(run).split()) >= 50:
+                    if run in seen:
+                        gone |= set(range(i, i + len(run)))
+                    seen.add(run)
         expected[doc_id] = (len(lines), len(gone), "\n".join(x for i, x in enumerate(lines) if i not in gone))
     result = by_id(dedupe_lines(docs))
     for doc_id, values in expected.items():
@@ -183,6 +184,24 @@ def test_later_runs_of_lines_are_removed(spark):
     assert result[16]["n_removed"] == 3
 
 
+def test_long_lines_and_copies_of_short_documents_are_removed(spark):
+    long, half, rest = " ".join(numbered(60)), " ".join(numbered(30, 100)), " ".join(numbered(25, 200))
+    texts = [
+        f"first\n{long}\nlast",
+        f"other\n{long}\nend",
+        f"{half}\n{rest}",
+        f"{half}\n{rest}",
+        f"{half}\nnew",
+        f"{long} more\nshort end",
+        f"{long} more\nshort end",
+        "few words\nonly",
+        "few words\nonly",
+    ]
+    result = by_id(dedupe_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert [result[i]["n_removed"] for i in range(9)] == [0, 1, 0, 2, 0, 0, 2, 0, 0]
+    assert result[1]["text"] == "other\nend" and result[3]["text"] == result[6]["text"] == ""
+
+
 def test_license_phrases_and_changed_notices(spark):
     texts = [
         "Released under the MIT License.",
