@@ -98,13 +98,20 @@ def host_verdicts(figures: DataFrame, rules: Rules) -> DataFrame:
         "quality-hosts",
     )
     mean = hosts.agg((F.sum("bad") / F.sum("n")).alias("mean")).first()["mean"] or 0.0
-    spread = (
-        hosts.agg((F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - mean, 2)) / F.sum("n")).alias("spread")).first()[
-            "spread"
-        ]
-        or 0.0
-    )
-    strength = min(max(mean * (1 - mean) / spread - 1, 2.0), 10_000.0) if spread else 10_000.0
+    sums = hosts.agg(
+        F.count(F.lit(1)).alias("hosts"),
+        F.sum("n").alias("n"),
+        F.sum(F.pow("n", F.lit(2.0))).alias("squares"),
+        F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - mean, 2)).alias("spread"),
+    ).first()
+    strength = 10_000.0
+    if 0 < mean < 1:
+        # Chance alone gives each host but one a spread of mean * (1 - mean).
+        chance = sums["hosts"] - 1
+        excess = sums["spread"] / (mean * (1 - mean)) - chance
+        room = sums["n"] - sums["squares"] / sums["n"] - chance
+        if excess > 0 and room > 0:
+            strength = min(max(room / excess - 1, 2.0), strength)
     rate = (F.col("bad") + mean * strength) / (F.col("n") + strength)
     return hosts.select("host", rate.alias("host_failure_rate"), (rate <= rules.max_host_failure_rate).alias("host_kept"))
 

@@ -4,13 +4,14 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
 from basketlens.llm.decontaminate import benchmark_leaks
 from basketlens.llm.licenses import scan_licenses
 from basketlens.llm.line_dedup import dedupe_lines
-from basketlens.llm.quality_rules import Rules, quality_rules
+from basketlens.llm.quality_rules import Rules, host_verdicts, quality_rules
 from basketlens.llm.repeated_text import remove_repeated_text
 from basketlens.llm.simhash import simhash_groups
 
@@ -97,6 +98,14 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_one_does_not(spark):
     assert result[1000]["kept"] and result[5001]["kept"] and not result[5000]["kept"]
 
 
+def test_chance_rejects_no_host_among_many_small_ones(spark):
+    bad = np.random.default_rng(3).binomial(5, 0.4, 4000)
+    rows = [(f"host{i}", k < n) for i, n in enumerate(bad.tolist()) for k in range(5)]
+    verdicts = host_verdicts(spark.createDataFrame(rows, "host string, failed boolean"), Rules()).collect()
+    assert len(verdicts) == 4000 and all(r["host_kept"] for r in verdicts)
+    assert all(abs(r["host_failure_rate"] - 0.4) < 0.05 for r in verdicts)
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
