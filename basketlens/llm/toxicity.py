@@ -2,9 +2,10 @@
 
 A logistic model over the words of a text and their beginnings is fitted to labelled
 texts. Mentions of a group of people often stand in toxic texts without being toxic
-themselves. So each identity term in a labelled sentence is swapped for every other
-term, and the model pays for any change of the sentence's score. Neutral mentions then
-add next to nothing to a score.
+themselves. So each identity term in a labelled text is swapped for every other term and
+for a word the model doesn't know, and the model pays for any change of the text's score,
+whether it comes from the words or from their beginnings. Neutral mentions then add next
+to nothing to a score.
 
 Only a bounded sample of labelled texts reaches the driver, where the model is fitted.
 Scoring runs over all texts, each within its own row.
@@ -27,7 +28,23 @@ from basketlens.llm.logistic import fit_sparse, sigmoid
 IDENTITY_TERMS = (
     "women men girls boys muslims christians jews hindus buddhists atheists immigrants refugees foreigners "
     "gays lesbians transgender blacks whites asians africans europeans americans arabs latinos disabled deaf blind "
-    "old young poor rich"
+    "old young poor rich "
+    "woman man girl boy muslim christian jew jewish hindu buddhist atheist immigrant migrant migrants refugee foreigner "
+    "gay lesbian homosexual homosexuals black white asian african european american arab latino latina "
+    "femmes femme hommes homme filles fille garçons garçon musulmans musulman musulmane musulmanes chrétiens chrétien "
+    "chrétienne juifs juif juive juives hindous hindou bouddhistes bouddhiste athées athée immigrés immigré immigrée "
+    "réfugiés réfugié étrangers étranger étrangère homosexuels homosexuel lesbiennes lesbienne transgenre noirs noir "
+    "blancs blanc asiatiques asiatique africains africain européens européen américains américain arabes arabe "
+    "handicapés handicapé sourds aveugles vieux jeunes pauvres riches "
+    "frauen frau männer mann mädchen jungen junge muslime muslima moslems moslem christen christ juden jude jüdin "
+    "hindus buddhisten buddhist atheisten einwanderer migranten flüchtlinge flüchtling ausländer ausländerin schwule "
+    "schwuler lesben lesbe homosexuelle schwarze schwarzer weiße weißer asiaten asiate afrikaner europäer amerikaner "
+    "araber behinderte behinderter gehörlose blinde alte arme reiche "
+    "mujeres mujer hombres hombre chicas chica chicos chico musulmán musulmana musulmanas cristianos cristiano cristiana "
+    "judíos judío judía hindúes hindú budistas budista ateos ateo inmigrantes inmigrante refugiados refugiado refugiada "
+    "extranjeros extranjero extranjera homosexuales lesbianas lesbiana transgénero negros negro negra blancos blanco "
+    "blanca asiáticos asiático africanos africano europeos europeo americanos americano árabes árabe latinos "
+    "discapacitados discapacitado sordos ciegos viejos jóvenes pobres ricos"
 ).split()
 
 PREFIX_LENGTHS = (5, 7)
@@ -35,7 +52,10 @@ PREFIX_LENGTHS = (5, 7)
 
 def features(text: str | None) -> set[bytes]:
     """Words of ``text`` in lower case, and beginnings of longer words marked with ``*``."""
-    words = set(ascii_words(text))
+    return _with_starts(set(ascii_words(text)))
+
+
+def _with_starts(words: set[bytes]) -> set[bytes]:
     starts = {word[:n] + b"*" for n in PREFIX_LENGTHS for word in words if len(word) > n}
     return words | starts
 
@@ -76,6 +96,38 @@ def _telling(texts: list[str | None], labels: np.ndarray, most: int, min_texts:
     return sorted((w for w, n in everywhere.items() if n >= min_texts), key=lambda w: (-gap(w), w))[:most]
 
 
+def _spellings(terms: list[str]) -> list[bytes]:
+    """``terms`` in lower case, capitalised and in capitals, which differ in letters beyond A-Z."""
+    forms = (form for term in terms for form in (term.lower(), term.capitalize(), term.upper()))
+    return list(dict.fromkeys(word for form in forms for word in ascii_words(form)))
+
+
+def _swaps(
+    texts: list[str | None], terms: list[bytes], place: dict[bytes, int]
+) -> list[tuple[tuple[int, ...], tuple[int, ...], int]]:
+    """Features lost and gained when a term in a text is swapped, and in how many texts.
+
+    Each term is swapped for every other one, and as often for a word without features.
+    Features that other words of the text have too are neither lost nor gained.
+    """
+    own = {term: _with_starts({term}) & place.keys() for term in terms}
+    every = set().union(*own.values())
+    mentions = Counter()
+    for text in texts:
+        words = set(ascii_words(text))
+        for term in words & own.keys():
+            mentions[term, frozenset(_with_starts(words - {term}) & every)] += 1
+    swaps = Counter()
+    for (term, rest), n in mentions.items():
+        before = own[term] - rest
+        swaps[tuple(sorted(place[x] for x in before)), ()] += n * (len(own) - 1)
+        for other in own.keys() - {term}:
+            after = own[other] - rest
+            lost, gained = (tuple(sorted(place[x] for x in some)) for some in (before - after, after - before))
+            swaps[lost, gained] += n
+    return sorted((lost, gained, n) for (lost, gained), n in swaps.items() if lost or gained)
+
+
 def fit_toxicity(
     texts: list[str | None],
     labels: list[int],
@@ -88,13 +140,11 @@ def fit_toxicity(
     if not texts:
         return ToxicityModel()
     labels = np.array(labels, float)
-    groups = [term.encode() for term in identity_terms]
+    groups = _spellings(identity_terms)
     names = list(dict.fromkeys(_telling(texts, labels, max_features, min_texts) + groups))
     place = {name: i for i, name in enumerate(names)}
     rows = [sorted(place[word] for word in place.keys() & features(text)) for text in texts]
-    found = Counter(i for row in rows for i in row)
-    mentions = {term: found[place[term]] for term in groups}
-    swaps = [(place[a], place[b], n) for a, n in mentions.items() if n for b in groups if a != b]
+    swaps = _swaps(texts, groups, place)
     weights, bias = fit_sparse(rows, labels, len(names), swaps=swaps, swap_penalty=swap_penalty / max(1, len(groups)))
     return ToxicityModel({name: float(w) for name, w in zip(names, weights, strict=True) if abs(w) > 1e-4}, bias)
 

@@ -16,7 +16,7 @@ from basketlens.llm.compression_quality import fit_quality, score_quality
 from basketlens.llm.mixing import mix_sources, period_schedule
 from basketlens.llm.range_coder import BLOCK, decode_ids, encode_ids
 from basketlens.llm.token_blocks import PieceEncoder, read_token_blocks, token_corpus, write_token_blocks
-from basketlens.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
+from basketlens.llm.toxicity import features, fit_toxicity, labelled_sample, score_toxicity
 from basketlens.session import new_run_dir
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, slot bigint, score double"
@@ -108,7 +108,7 @@ def test_mixture_keeps_all_documents(spark):
 
 
 # Made-up insults and filler words stand in for labelled texts.
-def labelled_texts(n=400):
+def labelled_texts(n=400, group="women"):
     rng = np.random.default_rng(5)
     filler = [f"word{i}" for i in range(300)]
     texts, labels = [], []
@@ -116,7 +116,7 @@ def labelled_texts(n=400):
         words = list(rng.choice(filler, 30))
         toxic = i % 4 == 0
         if toxic:
-            words[3], words[9] = "dunderhead", "women" if i % 8 == 0 else "nincompoop"
+            words[3], words[9] = "dunderhead", group if i % 8 == 0 else "nincompoop"
         texts.append(" ".join(words))
         labels.append(int(toxic))
     return texts, labels
@@ -138,6 +138,18 @@ def test_neutral_mentions_of_groups_are_not_toxic(spark):
     assert fit_toxicity([], []).score("anything") == 0.5
 
 
+@pytest.mark.parametrize("group", ["immigrants", "muslim", "étrangers", "Flüchtlinge", "mujeres"])
+def test_beginnings_of_long_terms_carry_no_toxicity_either(group):
+    texts, labels = labelled_texts(group=group)
+    fair, plain = fit_toxicity(texts, labels), fit_toxicity(texts, labels, swap_penalty=0.0)
+
+    def change(model):
+        return sum(model.weights.get(word, 0.0) for word in features(group))
+
+    assert change(plain) > 1 and change(fair) < 0.2 * change(plain)
+    assert fair.score(f"word1 word2 {group} word3") < 0.5 < 0.7 < fair.score("word5 dunderhead word7 nincompoop")
+
+
 def test_compression_tells_styles_apart(spark):
     rng = np.random.default_rng(6)
     good = [" ".join(rng.choice(["calm", "river", "stone", "meadow", "under", "the", "sky"], 60)) for _ in range(60)]
