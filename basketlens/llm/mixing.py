@@ -5,19 +5,27 @@ and must deliver it before slot ``ceil((k + 1) / w)``. Each slot takes the relea
 block with the earliest deadline. All deadlines are then met, so after any number of
 slots every source is less than one block away from its exact share.
 
-Weights are rounded to whole blocks per period, and the schedule repeats after each
-period. Only one period is worked out, as a fold over its slots; documents find their
-slot by a join. No step looks at all documents of a source in one task.
+The schedule runs over the whole output with exact weights. It is worked out on the
+driver, one step for each block, and leaves it in parts of bounded size; documents find
+their slot by a join. No step looks at all documents of a source in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+from fractions import Fraction
+from heapq import heappop, heappush
+from itertools import batched
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from basketlens.llm.common import ranked, stored
+from basketlens.llm.common import ranked, spark_of
+from basketlens.session import new_run_dir
 
-PERIOD = 1000
+SLOTS_AT_ONCE = 1 << 20  # slots held on the driver
 _LAST = 1 << 62  # slot of documents whose source has no weight
 
 
@@ -32,64 +40,42 @@ def damped_weights(docs: DataFrame, source_col: str = "source", power: float = 0
     return docs.groupBy(F.col(source_col).alias("source")).agg(F.pow(F.count(F.lit(1)), F.lit(power)).alias("weight"))
 
 
-def period_schedule(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """``(source, period, block, slot)``: the slot of each of a source's blocks in one period.
+def block_order(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int]]:
+    """``(source, block)`` of each slot, for sources with positive ``weights`` that have ``blocks`` blocks.
 
-    ``weights (source, weight)`` names the sources of a mixture and needs positive
-    weights. It is a short table (as many sources as a mixture has), held in one row
-    for the fold. Every source gets at least one block, so the period is at least the
-    number of sources.
+    Time passes without a slot while no block is released, which happens only after a
+    source has ended.
     """
-    listed = F.array_sort(F.collect_list(F.struct(F.col("weight").cast("double").alias("weight"), "source")))
-    row = weights.filter("weight > 0").agg(listed.alias("all")).filter(F.size("all") > 0)
-    total = F.aggregate("all", F.lit(0.0), lambda a, x: a + x["weight"])
-    row = row.select("all", total.alias("total"), F.greatest(F.lit(period), F.size("all")).alias("period"))
-    # Whole blocks from the running sum of weights, after one block for each source.
-    running = F.transform(
-        "all", lambda _, i: F.aggregate(F.slice("all", 1, i + 1), F.lit(0.0), lambda a, x: a + x["weight"])
-    )
-    cut = F.transform(
-        "running",
-        lambda x: F.round(x / F.col("total") * (F.col("period") - F.size("all"))).cast("long"),
-    )
-    blocks = F.transform("cut", lambda x, i: F.lit(1) + x - F.coalesce(F.get("cut", i - 1), F.lit(0)))
-    row = row.withColumn("running", running).withColumn("cut", cut).withColumn("blocks", blocks)
-
-    def earliest(state, slot):
-        """The released source with the earliest deadline; ``state`` counts delivered blocks."""
-        due = F.transform(
-            F.arrays_zip(state["done"].alias("done"), F.col("blocks").alias("blocks")),
-            lambda s, i: F.when(
-                (s["done"] < s["blocks"]) & (F.floor(s["done"] * F.col("period") / s["blocks"]) <= slot),
-                F.struct(F.ceil((s["done"] + 1) * F.col("period") / s["blocks"]).alias("deadline"), i.alias("source")),
-            ),
-        )
-        return F.array_min(due)["source"]
-
-    start = F.struct(
-        F.transform("blocks", lambda _: F.lit(0).cast("long")).alias("done"), F.array().cast("array<int>").alias("order")
-    )
-
-    def deliver(state, slot):
-        chosen = F.array(earliest(state, slot))
-        return F.element_at(
-            F.transform(
-                chosen,
-                lambda c: F.struct(
-                    F.transform(state["done"], lambda n, i: n + (i == c).cast("long")).alias("done"),
-                    F.concat(state["order"], F.array(c)).alias("order"),
-                ),
-            ),
-            1,
-        )
-
-    order = F.aggregate(F.sequence(F.lit(0), F.col("period") - 1), start, deliver)["order"]
-    taken = row.select("all", "period", F.posexplode(order).alias("slot", "i")).select(
-        F.get("all", F.col("i"))["source"].alias("source"), "i", "period", "slot"
-    )
-    # A source's blocks take its slots in order.
-    slots = taken.groupBy("i", "source", "period").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-    return stored(slots.select("source", "period", F.posexplode("slots").alias("block", "slot")), "mixing-schedule")
+    exact = [Fraction(weight) for weight in weights]
+    total = sum(exact)
+    # Slots for each block, as whole numbers: long schedules don't drift.
+    gaps = [(total / weight).as_integer_ratio() for weight in exact]
+    waiting = [(0, i, 0) for i, n in enumerate(blocks) if n]
+    released, time = [], 0
+    while waiting or released:
+        if not released:
+            time = max(time, waiting[0][0])
+        while waiting and waiting[0][0] <= time:
+            _, i, k = heappop(waiting)
+            up, down = gaps[i]
+            heappush(released, (-(-(k + 1) * up // down), i, k))
+        _, i, k = heappop(released)
+        yield i, k
+        if k + 1 < blocks[i]:
+            up, down = gaps[i]
+            heappush(waiting, ((k + 1) * up // down, i, k + 1))
+        time += 1
+
+
+def _schedule(spark: SparkSession, order: Iterable[tuple[int, int]]) -> DataFrame:
+    """``(i, k, slot)``: the slot of each source's blocks."""
+    path = new_run_dir(spark, "mixing-schedule")
+    schema = "i bigint, k bigint, slot bigint"
+    spark.createDataFrame([], schema).write.parquet(path)
+    for part in batched(((i, k, slot) for slot, (i, k) in enumerate(order)), SLOTS_AT_ONCE):
+        columns = [pa.array(values, pa.int64()) for values in zip(*part, strict=True)]
+        spark.createDataFrame(pa.table(columns, names=["i", "k", "slot"])).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def mix_sources(
@@ -98,7 +84,6 @@ def mix_sources(
     id_col: str = "doc_id",
     source_col: str = "source",
     block_docs: int = 16,
-    period: int = PERIOD,
 ) -> DataFrame:
     """``(doc_id, source, slot, position)`` for each row of ``docs``, in the order of the mixture.
 
@@ -111,27 +96,29 @@ def mix_sources(
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"))
     weights = damped_weights(rows) if weights is None else weights
-    schedule = period_schedule(weights, period)
     drawn = ranked(rows.withColumn("draw", F.xxhash64("doc_id")), ["source", "draw", "doc_id"], "mixing-order")
-    # One short row for each source, with its first place and its blocks in a period.
-    sizes = (
-        drawn.groupBy("source")
-        .agg(F.min("position").alias("first"))
-        .alias("f")
-        .join(schedule.groupBy("source", "period").agg(F.count(F.lit(1)).alias("blocks")).alias("b"), _same("f", "b"), "left")
-        .select("f.source", "first", "blocks", "period")
+    # One short row for each source, with its first place and its number of blocks.
+    sizes = drawn.groupBy("source").agg(
+        F.min("position").alias("first"), F.ceil(F.count(F.lit(1)) / block_docs).alias("blocks")
     )
-    block = F.floor((F.col("position") - F.col("first")) / block_docs)
-    sized = (
-        drawn.alias("d")
-        .join(sizes.alias("s"), _same("d", "s"))
-        .select("doc_id", "d.source", "draw", "period", "blocks", block.alias("k"))
-        .withColumn("block", F.col("k") % F.col("blocks"))
+    sources = (
+        sizes.alias("s")
+        .join(weights.filter("weight > 0").alias("w"), _same("s", "w"))
+        .select("s.source", "first", "blocks", F.col("weight").cast("double").alias("weight"))
+        .orderBy("source")
+        .collect()
+    )
+    schedule = _schedule(spark_of(docs), block_order([r["weight"] for r in sources], [r["blocks"] for r in sources]))
+    numbered = spark_of(docs).createDataFrame(
+        [(r["source"], r["first"], i) for i, r in enumerate(sources)],
+        StructType([drawn.schema["source"], StructField("first", LongType()), StructField("i", LongType())]),
     )
-    slot = F.floor(F.col("k") / F.col("blocks")) * F.col("d.period") + F.col("p.slot")
+    block = F.floor((F.col("position") - F.col("first")) / block_docs)
     slotted = (
-        sized.alias("d")
-        .join(schedule.alias("p"), _same("d", "p") & F.expr("d.block = p.block"), "left")
-        .select("doc_id", "d.source", "draw", F.coalesce(slot, F.lit(_LAST)).alias("slot"))
+        drawn.alias("d")
+        .join(F.broadcast(numbered).alias("n"), _same("d", "n"), "left")
+        .select("doc_id", "d.source", "draw", "i", block.alias("k"))
+        .join(schedule, ["i", "k"], "left")
+        .select("doc_id", "source", "draw", F.coalesce("slot", F.lit(_LAST)).alias("slot"))
     )
     return ranked(slotted, ["slot", "source", "draw", "doc_id"], "mixing").select("doc_id", "source", "slot", "position")

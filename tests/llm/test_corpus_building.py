@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ import corpus_pipeline
 from basketlens.llm import queries
 from basketlens.llm.components import connected_components
 from basketlens.llm.compression_quality import fit_quality, score_quality
-from basketlens.llm.mixing import mix_sources, period_schedule
+from basketlens.llm.mixing import block_order, mix_sources
 from basketlens.llm.range_coder import BLOCK, decode_ids, encode_ids
 from basketlens.llm.token_blocks import PieceEncoder, read_token_blocks, token_corpus, write_token_blocks
 from basketlens.llm.toxicity import features, fit_toxicity, labelled_sample, score_toxicity
@@ -82,23 +83,31 @@ def test_components_of_long_chains_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
-def test_every_source_stays_within_one_block_of_its_share(spark):
-    weights = {"a": 0.61, "b": 0.2, "c": 0.1, None: 0.08, "e": 0.01}
-    slots = period_schedule(spark.createDataFrame(list(weights.items()), "source string, weight double"), 200).collect()
-    blocks = Counter(r["source"] for r in slots)
-    order = [r["source"] for r in sorted(slots, key=lambda r: r["slot"])]
-    assert len(order) == 200 and abs(blocks["a"] - 122) <= 2 and min(blocks.values()) >= 1
-    done = Counter()
-    for slot, source in enumerate(order, 1):
+@pytest.mark.parametrize(
+    "weights", [[0.61, 0.2, 0.1, 0.08, 0.01], [0.9] + [0.1 / 19] * 19, [0.9998, 0.0001, 0.0001], [3.0] * 700 + [1.0] * 800]
+)
+def test_every_source_stays_within_one_block_of_its_weight(weights):
+    shares = np.array(weights) / sum(weights)
+    done = np.zeros(len(weights))
+    for slot, (source, block) in enumerate(islice(block_order(weights, [10**9] * len(weights)), 30_000), 1):
+        assert block == done[source]
         done[source] += 1
-        assert all(abs(done[s] - slot * n / 200) < 1 for s, n in blocks.items())
+        assert np.abs(done - slot * shares).max() < 1 + 1e-9
+
+
+def test_mixture_follows_the_weights_of_many_sources(spark):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "IF(id < 9000, 0, id % 1200 + 1) AS source")
+    weights = spark.range(1201).selectExpr("id AS source", "IF(id = 0, 3600.0D, 1.0D) AS weight")
+    mixed = mix_sources(docs, weights, block_docs=1).orderBy("position").collect()
+    for n in range(100, 12_000, 100):
+        assert abs(sum(r["source"] == 0 for r in mixed[:n]) - n * 0.75) <= 1
 
 
 def test_mixture_keeps_all_documents(spark):
     rows = [(i, "big" if i % 4 else None, 0, 0) for i in range(400)] + [(1000 + i, "small", 0, 0) for i in range(50)]
     docs = spark.createDataFrame(rows + [(None, "big", 0, 0), rows[0]], "doc_id bigint, source string, slot int, position int")
     weights = spark.createDataFrame([("big", 1.0), (None, 1.0)], "source string, weight double")
-    mixed = mix_sources(docs, weights, block_docs=5, period=10).orderBy("position").collect()
+    mixed = mix_sources(docs, weights, block_docs=5).orderBy("position").collect()
     assert [r["position"] for r in mixed] == list(range(452))
     assert Counter(r["doc_id"] for r in mixed) == Counter(r["doc_id"] for r in docs.collect())
     assert {r["source"] for r in mixed[-50:]} == {"small"}
