@@ -29,9 +29,11 @@ NOTICES = {
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "licensed under the gnu general public license": "gpl",
     "under the terms of the gnu general public license as published by": "gpl",
     "under the terms of the gnu lesser general public license": "lgpl",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "licensed under cc by": "cc-by",
     "this work is licensed under a creative commons attribution": "cc-by",
     "permission to use copy modify and or distribute this software for any purpose": "isc",
     "this is free and unencumbered software released into the public domain": "unlicense",

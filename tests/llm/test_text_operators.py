@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from basketlens.llm.decontaminate import benchmark_leaks
-from basketlens.llm.licenses import scan_licenses
+from basketlens.llm.licenses import NOTICES, NoticeFinder, scan_licenses
 from basketlens.llm.line_dedup import dedupe_lines
 from basketlens.llm.quality_rules import Rules, host_verdicts, quality_rules
 from basketlens.llm.repeated_text import remove_repeated_text
@@ -230,6 +230,21 @@ def test_license_phrases_and_changed_notices(spark):
     assert result[3]["score"] == result[4]["score"] == result[5]["score"] == 0 and result[5]["n_words"] == 0
 
 
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        # Spelling mistakes made up for the test.
+        ("this work is licensed under the gnu general publlc license version 3", "gpl"),
+        ("this work is licensed under the gnu general public licence version 3", "gpl"),
+        ("this text is licensed under cc bv 4 0", "cc-by"),
+        ("this text is lisensed under cc by 4 0", "cc-by"),
+    ],
+)
+def test_short_notices_are_found_with_one_edit(text, label):
+    found = NoticeFinder(NOTICES, 12).find(f" {text} ".encode())
+    assert [x[2] for x in found] == [label] and 0.9 < found[0][3] < 1
+
+
 def test_benchmark_passages_are_found_in_any_order(spark):
     words = numbered(40, 300)
     item = " ".join(words)
