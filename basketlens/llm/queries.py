@@ -1,7 +1,9 @@
-"""Corpus queries over the tables ``documents``, ``labels`` and ``benchmark`` of a folder.
+"""Corpus queries over the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``
+of a folder.
 
 Each takes ``(spark, base_dir)``, runs one operator with its production parameters over
-the whole table, and returns one row per document (per leak for ``benchmark_leaks``).
+the whole table, and returns one row per document or vector (per leak for
+``benchmark_leaks``).
 """
 
 from __future__ import annotations
@@ -17,11 +19,13 @@ from basketlens.llm import (
     licenses,
     line_dedup,
     mixing,
+    piece_spans,
     quality_rules,
     repeated_text,
     simhash,
     token_blocks,
     toxicity,
+    vector_codes,
 )
 
 # Labelled documents that a classifier is fitted to, at most.
@@ -126,3 +130,20 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def line_deduplication(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document without runs of lines that occurred before."""
     return line_dedup.dedupe_lines(_read(spark, base_dir, "documents"))
+
+
+def vector_compression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code and error of each embedding, with codebooks fitted to all of them."""
+    return vector_codes.compress_vectors(_read(spark, base_dir, "embeddings"))
+
+
+def piece_encoding(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to.
+    The model lies in ``folder``, by default the one that TOKENIZER_DIR names."""
+    model = os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_spans.encode_pieces(_read(spark, base_dir, "documents"), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
