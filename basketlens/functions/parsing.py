@@ -30,7 +30,7 @@ ISO_DATETIME = (
     r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
 )
 
-_LARGEST_LONG_AS_DOUBLE = 9.2e18
+_NUMERAL_PARTS = r"^([0-9]+)(?:\.([0-9]*))?[eE]([+-]?[0-9]+)$"
 
 
 def strip_whitespace(c: Column) -> Column:
@@ -44,6 +44,26 @@ def null_text(c: Column) -> Column:
     return F.when(c.isNull() | blank | c.isin(NULL_TEXTS), F.lit(None).cast("string")).otherwise(c)
 
 
+def _scaled_numeral(t: Column) -> Column:
+    """Exact value of a numeral with an exponent; null if it isn't whole or too large.
+
+    The exponent moves the decimal point through the digits, which stay text, so no
+    digit is lost to floating point.
+    """
+    fraction = F.regexp_extract(t, _NUMERAL_PARTS, 2)
+    digits = F.concat(F.regexp_extract(t, _NUMERAL_PARTS, 1), fraction)
+    moved = F.regexp_extract(t, _NUMERAL_PARTS, 3).try_cast("int") - F.length(fraction)
+    # Twenty zeros behind any other digit exceed a long, however many more follow.
+    longer = F.concat(digits, F.repeat(F.lit("0"), F.least(moved, F.lit(20))))
+    kept = F.length(digits) + moved
+    shorter = F.when(F.substr(digits, kept + 1).rlike("^0*$") & (kept > 0), F.left(digits, kept))
+    return (
+        F.when(digits.rlike("^0+$"), F.lit(0).cast("long"))
+        .when(moved >= 0, longer.try_cast("long"))
+        .otherwise(shorter.try_cast("long"))
+    )
+
+
 def whole_number(c: Column) -> Column:
     """Parse a product or category code to a long, or null when it is not whole.
 
@@ -51,11 +71,7 @@ def whole_number(c: Column) -> Column:
     """
     t = strip_whitespace(c)
     plain = F.regexp_extract(t, r"^([0-9]+)", 1).try_cast("long")
-    d = t.try_cast("double")
-    from_exponent = F.when(
-        (d == F.floor(d)) & (F.abs(d) < F.lit(_LARGEST_LONG_AS_DOUBLE)), d.cast("long")
-    )
-    return F.when(t.rlike(PLAIN_WHOLE), plain).when(t.rlike(EXPONENT_NUMERAL), from_exponent)
+    return F.when(t.rlike(PLAIN_WHOLE), plain).when(t.rlike(EXPONENT_NUMERAL), _scaled_numeral(t))
 
 
 def token_is_valid(t: Column) -> Column:

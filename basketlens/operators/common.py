@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.session import stored
+
 # Broadcast a join side only when it holds at most this many rows. Above it the
 # join falls back to a shuffle join, and adaptive execution may still convert it
 # at run time from measured sizes.
@@ -80,13 +82,8 @@ def global_rank(df: DataFrame, key: str, rank_col: str = "rank") -> DataFrame:
     the number of rows in the partitions before it, from a per-partition count
     that has one row per partition.
     """
-    ordered = (
-        df.repartitionByRange(key)
-        .sortWithinPartitions(key)
-        .withColumn("_row_id", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_row_id"), 33))
-        .persist()
-    )
+    placed = df.repartitionByRange(key).sortWithinPartitions(key).withColumn("_row_id", F.monotonically_increasing_id())
+    ordered = stored(placed, "ranked").withColumn("_part", F.shiftright(F.col("_row_id"), 33))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

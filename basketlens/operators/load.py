@@ -177,12 +177,12 @@ def _sql_null_text(x: str) -> str:
 
 def _sql_whole_number(x: str) -> str:
     t = _sql_strip(x)
-    d = f"TRY_CAST({t} AS DOUBLE)"
+    d = f"TRY_CAST({t} AS DECIMAL(38, 18))"
     return (
         f"CASE WHEN regexp_matches({t}, '{PLAIN_WHOLE}') "
         f"THEN TRY_CAST(regexp_extract({t}, '^([0-9]+)', 1) AS BIGINT) "
         f"WHEN regexp_matches({t}, '{EXPONENT_NUMERAL}') AND {d} = floor({d}) "
-        f"AND abs({d}) < 9.2e18 THEN CAST({d} AS BIGINT) END"
+        f"THEN TRY_CAST({d} AS BIGINT) END"
     )
 
 

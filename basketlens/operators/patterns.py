@@ -317,6 +317,7 @@ def basket_sizes(transactions: DataFrame, items: DataFrame) -> DataFrame:
         "source_file",
         "transaction_id",
         "date",
+        "store_id",
         F.coalesce("size", F.lit(0)).alias("size"),
     )
 

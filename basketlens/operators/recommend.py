@@ -16,12 +16,14 @@ Plan shape:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators import scoring
 from basketlens.operators.common import DEFAULT_BROADCAST_ROWS, basket_key, broadcast_if_small, per_basket, top_n
 from basketlens.operators.load import loaded_sql
+from basketlens.session import stored
 
 # Units a product needs to take part in recommendations.
 DEFAULT_MIN_ITEM_SUPPORT = 30
@@ -32,8 +34,6 @@ MIN_ITEM_SUPPORT_RANGE, TOP_N_RANGE = (5, 200), (3, 20)
 # Decimals kept of customer scores before ranking, so float summation order
 # cannot change the ranking.
 SCORE_DECIMALS = 9
-# Rows of a block of customers' products, or of a block of edges, when scoring.
-BLOCK_ROWS = 1_000_000
 
 
 def item_support(items: DataFrame, min_item_support: int = DEFAULT_MIN_ITEM_SUPPORT) -> DataFrame:
@@ -120,46 +120,33 @@ def owned_products(items: DataFrame) -> DataFrame:
     return items.filter(F.col("customer_id").isNotNull()).select("customer_id", "product_id").distinct()
 
 
+def owned_sets(items: DataFrame) -> DataFrame:
+    """The set of products of each known customer, stored for repeated reading."""
+    owned = items.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
+    return stored(owned.agg(F.collect_set("product_id").alias("products")), "owned-products")
+
+
 def customer_recommendations(
-    items: DataFrame, edges: DataFrame, top: int = DEFAULT_TOP_N, block_rows: int = BLOCK_ROWS
+    items: DataFrame, edges: DataFrame, top: int = DEFAULT_TOP_N, slab_cells: int = scoring.SLAB_CELLS
 ) -> DataFrame:
     """For every customer, the ``top`` products not yet bought, scored by the sum
     of confidences (and supports) from the products they own.
 
-    Customers and candidates are hashed into blocks of about ``block_rows`` rows
-    each. Every block of customers meets every block of candidates in one task,
-    which sums the customers' edges with NumPy (``scoring``). A customer's best
-    candidates are among the best of each block, so ranking the blocks' results is
-    exact. Scores are rounded and ranked by Spark.
+    ``edges`` is read several times, so it should be a stored table. Products are scored
+    in slabs of ``slab_cells`` edges at most (see ``scoring``); scores are rounded and
+    ranked by Spark, so the number of slabs changes nothing.
     """
-    owned = owned_products(items).persist()
-    customer_blocks = -(-owned.count() // block_rows) or 1
-    candidate_blocks = -(-edges.count() // block_rows) or 1
-
-    def hashed(column: str, blocks: int) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
-
-    def each(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    keys = ["customer_block", "candidate_block"]
-    customers = owned.select(
-        "customer_id", "product_id", hashed("customer_id", customer_blocks).alias(keys[0]), each(candidate_blocks).alias(keys[1])
-    )
-    candidates = edges.select(
-        "base_product_id",
-        "product_id",
-        "support",
-        "confidence",
-        hashed("product_id", candidate_blocks).alias(keys[1]),
-        each(customer_blocks).alias(keys[0]),
-    )
-    scored = (
-        customers.groupBy(*keys)
-        .cogroup(candidates.groupBy(*keys))
-        .applyInPandas(scoring.score_block(top), scoring.OUTPUT_SCHEMA)
-        .select("customer_id", "product_id", "support", F.round("raw_score", SCORE_DECIMALS).alias("score"))
-    )
+    # One number for each product that has edges.
+    bases = np.sort(edges.select("base_product_id").distinct().toPandas()["base_product_id"].to_numpy(np.int64))
+    slabs = -(-len(bases) ** 2 // slab_cells) or 1
+    scored = scoring.score_by_slab(
+        owned_sets(items),
+        slabs,
+        lambda i: scoring.edge_slab(edges, bases, slabs, i),
+        scoring.edge_scores(top),
+        "customer_id string, product_id long, support long, raw_score double",
+        "customer-scores",
+    ).select("customer_id", "product_id", "support", F.round("raw_score", SCORE_DECIMALS).alias("score"))
     ranked = top_n(scored, top, [F.desc("score"), F.desc("support"), F.asc("product_id")], ["customer_id"])
     return ranked.select("customer_id", "rank", "product_id", "support", "score")
 

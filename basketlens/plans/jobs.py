@@ -14,18 +14,28 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import (
     approx,
+    cleaning,
+    collaborative,
     customers,
+    families,
     itemsets,
     kpis,
     load,
+    loyalty,
     patterns,
+    profile,
     quality,
     recommend,
     segments,
+    sequences,
+    store_series,
+    totals,
 )
+from basketlens import schemas
 from basketlens.plans.dataset import BasketData
-from basketlens.session import new_run_dir
+from basketlens.session import new_run_dir, stored
 from basketlens.sources import tables
+from basketlens.streaming import missing_files
 
 
 _SHARED_LOADS: dict[tuple[int, str], BasketData] = {}
@@ -78,27 +88,48 @@ def read_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_basket_dataset(data: BasketData, out_dir: str) -> dict[str, DataFrame]:
     """Store the four loaded tables under ``out_dir``; return them read back.
 
-    Transactions and items are persisted first, so the record deduplication
-    runs once for all four writes.
+    Items are derived from the three tables already stored, so the receipts are
+    read and deduplicated once.
     """
-    data = data.persisted()
+    categories = write_table(data.categories, os.path.join(out_dir, "categories"))
+    product_category = write_table(data.product_category, os.path.join(out_dir, "product_category"))
+    transactions = write_table(data.transactions, os.path.join(out_dir, "transactions"))
+    items = load.attach_categories(load.explode_units(transactions), product_category, categories)
     return {
-        "categories": write_table(data.categories, os.path.join(out_dir, "categories")),
-        "product_category": write_table(data.product_category, os.path.join(out_dir, "product_category")),
-        "transactions": write_table(data.transactions, os.path.join(out_dir, "transactions")),
-        "items": write_table(load.public_items(data.items), os.path.join(out_dir, "items")),
+        "categories": categories,
+        "product_category": product_category,
+        "transactions": transactions,
+        "items": write_table(load.public_items(items), os.path.join(out_dir, "items")),
     }
 
 
 def load_basket_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole load job: writes categories, product_category, transactions, items."""
-    stored = write_basket_dataset(_data(spark, base_dir), new_run_dir(spark, "basket-dataset"))
-    return stored["items"]
+    return write_basket_dataset(_data(spark, base_dir), new_run_dir(spark, "basket-dataset"))["items"]
+
+
+def clean_basket_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes transactions and items in which every unit sold counts once; returns the items."""
+    data, out = _data(spark, base_dir), new_run_dir(spark, "clean-dataset")
+    transactions = cleaning.clean_transactions(tables.read_receipts(spark, base_dir))
+    transactions = write_table(transactions, os.path.join(out, "transactions"))
+    items = cleaning.clean_items(transactions, data.product_category, data.categories)
+    return write_table(items, os.path.join(out, "items"))
 
 
 # --- data quality ------------------------------------------------------------
 
 
+def source_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.source_profile({name: tables.read_raw(spark, base_dir, name) for name in schemas.RAW})
+
+
+def missing_register_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the landing log and the receipts in, and returns the stored report."""
+    log, receipts = (missing_files.table_stream(spark, base_dir, name) for name in ("landing_log", "receipts"))
+    return missing_files.watch_register_files(log, receipts, new_run_dir(spark, "missing-files"))
+
+
 def quarantine_bad_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the quarantine table and, apart, the rows of skipped files."""
     receipts = tables.read_receipts(spark, base_dir)
@@ -212,6 +243,10 @@ def top_products_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.top_products_per_category(_data(spark, base_dir).items)
 
 
+def sales_totals_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    return totals.sales_totals_by_level(_data(spark, base_dir).items)
+
+
 # --- time and store patterns -------------------------------------------------
 
 
@@ -309,9 +344,33 @@ def new_customers_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return patterns.new_customers_per_day(_data(spark, base_dir).transactions)
 
 
+def store_sales_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _data(spark, base_dir)
+    return store_series.store_sales_trend(store_series.store_days(patterns.basket_sizes(d.transactions, d.items)))
+
+
+def store_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes and returns the forecast table."""
+    d = _data(spark, base_dir)
+    out = new_run_dir(spark, "sales-forecast")
+    days = write_table(store_series.store_days(patterns.basket_sizes(d.transactions, d.items)), os.path.join(out, "store_days"))
+    last_day = d.transactions.agg(F.max(F.to_date("date")).alias("last_day"))
+    return write_table(store_series.store_sales_forecast(days, last_day), os.path.join(out, "forecast"))
+
+
 # --- customers ---------------------------------------------------------------
 
 
+def active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes one summary of the customers of each day, and answers all periods from them."""
+    sketches = loyalty.daily_customer_sketches(_data(spark, base_dir).transactions)
+    return loyalty.customers_in_periods(write_table(sketches, os.path.join(new_run_dir(spark, "customer-sketches"), "days")))
+
+
+def time_to_next_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loyalty.time_to_next_purchase(_data(spark, base_dir).transactions)
+
+
 def customer_units(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.customer_units(_data(spark, base_dir).items)
 
@@ -361,9 +420,9 @@ class _Segmentation:
     """Features, z-scores and the best fit, computed once per job."""
 
     def __init__(self, features: DataFrame, k: int = segments.DEFAULT_K):
-        self.features = features.persist()
-        self.stats = segments.scaling_stats(self.features).persist()
-        self.z = segments.apply_scaling(self.features, self.stats).persist()
+        self.features = stored(features, "segment-features")
+        self.stats = stored(segments.scaling_stats(self.features), "segment-scaling")
+        self.z = segments.apply_scaling(self.features, self.stats)
         self.empty = self.features.limit(1).count() == 0
         self.fit = None if self.empty else segments.fit_kmeans(self.z, k)
 
@@ -378,7 +437,7 @@ def kmeans_segments(spark: SparkSession, base_dir: str, k: int = segments.DEFAUL
 
 
 def pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
-    z = standardize_features(spark, base_dir).persist()
+    z = stored(standardize_features(spark, base_dir), "z-scores")
     if z.limit(1).count() == 0:
         return z.select("customer_id", F.lit(0.0).alias("pca1"), F.lit(0.0).alias("pca2"))
     return segments.pca_projection(z, segments.pca_components(z))
@@ -402,13 +461,13 @@ def segmented_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_segmentation(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Writes the segments and segment_profile tables to ``run_dir`` and returns the segments."""
     out = run_dir or new_run_dir(spark, "segmentation")
-    stored = write_table(segmented_customers(spark, base_dir), os.path.join(out, "segments"))
-    write_table(segments.segment_profile(stored), os.path.join(out, "segment_profile"))
-    return stored
+    segmented = write_table(segmented_customers(spark, base_dir), os.path.join(out, "segments"))
+    write_table(segments.segment_profile(segmented), os.path.join(out, "segment_profile"))
+    return segmented
 
 
 def kmeans_cost_by_k(spark: SparkSession, base_dir: str) -> DataFrame:
-    z = standardize_features(spark, base_dir).persist()
+    z = stored(standardize_features(spark, base_dir), "z-scores")
     if z.limit(1).count() == 0:
         return spark.createDataFrame([], "k int, cost double, clusters int")
     return segments.kmeans_cost_by_k(spark, z)
@@ -478,10 +537,10 @@ def pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def item_edges(items: DataFrame, min_item_support: int = recommend.DEFAULT_MIN_ITEM_SUPPORT) -> DataFrame:
-    """Recommendation edges, persisted: both recommenders read them twice."""
-    support = recommend.item_support(items, min_item_support).persist()
+    """Recommendation edges, stored: both recommenders read them more than once."""
+    support = stored(recommend.item_support(items, min_item_support), "item-support")
     pairs = recommend.pair_counts(recommend.frequent_baskets(items, support))
-    return recommend.recommendation_edges(pairs, support).persist()
+    return stored(recommend.recommendation_edges(pairs, support), "item-edges")
 
 
 def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -497,6 +556,31 @@ def customer_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(recs, os.path.join(new_run_dir(spark, "recommendations"), "customer_recommendations"))
 
 
+def collaborative_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the fitted model and the recommendations made with it; returns the latter.
+    Without known customers there is nothing to fit, and the table is empty."""
+    items, out = _data(spark, base_dir).items, new_run_dir(spark, "recommendations")
+    model = collaborative.fit_collaborative(items)
+    if model is None:
+        recs = spark.createDataFrame([], "customer_id string, rank int, product_id long, score double")
+    else:
+        model.save(os.path.join(out, "collaborative_model"))
+        recs = collaborative.collaborative_recommendations(items, model)
+    return write_table(recs, os.path.join(out, "collaborative_recommendations"))
+
+
+def product_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes and returns the product groups table."""
+    items = _data(spark, base_dir).items
+    support = stored(recommend.item_support(items), "item-support")
+    groups = families.product_groups(support, recommend.pair_counts(recommend.frequent_baskets(items, support)))
+    return write_table(groups, os.path.join(new_run_dir(spark, "product-groups"), "groups"))
+
+
+def purchase_sequences(spark: SparkSession, base_dir: str, min_support: float = sequences.DEFAULT_MIN_SUPPORT) -> DataFrame:
+    return sequences.purchase_sequences(sequences.purchase_histories(_data(spark, base_dir).items), min_support)
+
+
 def recommendation_lookup(
     spark: SparkSession,
     base_dir: str,
@@ -543,11 +627,16 @@ def frequent_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def association_rules(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Writes the rules table and returns it; pass the ``run_dir`` of a segmentation
-    to keep its segments and the rules together."""
+    """Writes the rules table beside the customer segments and returns it.
+
+    ``run_dir`` names the folder of an earlier segmentation; without it, the
+    customers are segmented first.
+    """
+    if run_dir is None:
+        run_dir = new_run_dir(spark, "segmentation")
+        customer_segmentation(spark, base_dir, run_dir)
     model = itemsets.fit_fpgrowth(itemsets.product_baskets(_data(spark, base_dir).items))
-    out = run_dir or new_run_dir(spark, "segmentation")
-    return write_table(itemsets.association_rules(model), os.path.join(out, "association_rules"))
+    return write_table(itemsets.association_rules(model), os.path.join(run_dir, "association_rules"))
 
 
 # --- sketches ----------------------------------------------------------------

@@ -107,7 +107,6 @@ def store_results(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str,
         edges = jobs.item_edges(data.items)
         keep("product_recommendations", recommend.product_recommendations(edges))
         keep("customer_recommendations", recommend.customer_recommendations(data.items, edges))
-        edges.unpersist()
         model = itemsets.fit_fpgrowth(itemsets.product_baskets(data.items))
         keep("association_rules", itemsets.association_rules(model))
 
