@@ -65,9 +65,9 @@ class QualityScorer:
         return float(sigmoid(self.model.slope * self.difference(text) + self.model.intercept))
 
 
-def _dictionary(texts: list[bytes], size: int, level: int, most: int = 4) -> bytes:
-    """A dictionary of about ``size`` bytes, trained on up to ``most`` stretches of each text."""
-    stretches = [text[i : i + STRETCH] for text in texts for i in range(0, min(len(text), most * STRETCH), STRETCH)]
+def _dictionary(texts: list[bytes], size: int, level: int) -> bytes:
+    """A dictionary of about ``size`` bytes, trained on all stretches of every text."""
+    stretches = [text[i : i + STRETCH] for text in texts for i in range(0, len(text), STRETCH)]
     try:
         return zstandard.train_dictionary(size, stretches, level=level).as_bytes()
     except zstandard.ZstdError:  # too little text to train on; it then serves as it is

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
@@ -78,14 +79,24 @@ class NoticeFinder:
         return starts
 
 
-def phrase_places(text: bytes, phrases: Mapping[str, str]) -> list[tuple[int, str]]:
+class WordCounter:
+    """Tells how many spaces lie before a place of a text, after one pass over it."""
+
+    def __init__(self, text: bytes):
+        self.spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+
+    def before(self, at: int) -> int:
+        return int(np.searchsorted(self.spaces, at))
+
+
+def phrase_places(text: bytes, phrases: Mapping[str, str], words: WordCounter) -> list[tuple[int, str]]:
     """``(word, label)`` of each phrase in ``text``, words joined and enclosed by single spaces."""
     places = []
     for phrase, label in phrases.items():
         wanted = f" {phrase} ".encode()
         at = text.find(wanted)
         while at >= 0:
-            places.append((text.count(b" ", 0, at), label))
+            places.append((words.before(at), label))
             at = text.find(wanted, at + 1)
     return sorted(places)
 
@@ -115,11 +126,12 @@ def scan_licenses(
         for doc_id, text in tuples:
             words = ascii_words(text)
             joined = b" %b " % b" ".join(words)
-            exact = phrase_places(joined, phrases)
+            counter = WordCounter(joined)
+            exact = phrase_places(joined, phrases, counter)
             close = [
                 {
-                    "start": joined.count(b" ", 0, start + 1) - 1,
-                    "end": joined.count(b" ", 0, end - 1) - 1,
+                    "start": counter.before(start + 1) - 1,
+                    "end": counter.before(end - 1) - 1,
                     "label": label,
                     "similarity": similarity,
                 }

@@ -102,8 +102,10 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_text_removal(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What is left of each document without byte strings that occur elsewhere, too."""
-    return repeated_text.remove_repeated_text(_read(spark, base_dir, "documents")).drop("spans")
+    """What is left of each document without byte strings that occur elsewhere, too, and
+    the spans to remove for that."""
+    found = repeated_text.remove_repeated_text(_read(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans")
 
 
 def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
