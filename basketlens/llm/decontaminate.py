@@ -1,127 +1,171 @@
 """Benchmark passages in a corpus, found by greedy string tiling.
 
-Documents and benchmark items that share a seed (``min_words`` words in a row) are
-compared. The longest common word sequence is marked as a tile in both, then the next
-longest among the words still free, until none of ``min_words`` is left. Tiles may come
-in any order, so a passage whose sentences were moved is still covered. An item counts
-as leaked when tiles cover enough of its words.
-
-The benchmark is read in blocks of bounded size; each block goes to all tasks and meets
-every document once. Documents are never shuffled or compared with each other.
+Seeds are hashes of ``min_words`` words in a row. Documents and benchmark items that
+share seeds are found by joins, and each pair is tiled: the longest common word sequence
+is marked as a tile in both, then the next longest among the words still free, until none
+of ``min_words`` is left. Tiles may come in any order, so a passage whose sentences were
+moved is still covered. An item counts as leaked when tiles cover enough of its words.
+
+Both sides are tables throughout. A bit array of fixed size tells tasks which seeds the
+benchmark may hold, so that documents give few others to the joins. An item that is
+covered enough shares a least number of its seeds, so as many as can be missed are left
+out of the search for pairs, the most frequent first: phrases that many documents and
+items have in common don't bring them together.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import reduce
+from heapq import heapify, heappop, heappush
+from math import ceil
 
 import numpy as np
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import ascii_words, map_rows
+from basketlens.llm.common import ascii_words, map_rows, stored
 
-# Benchmark items sent to the tasks at a time, by number and by characters.
-BLOCK_ITEMS, BLOCK_CHARS = 20_000, 16_000_000
+SIEVE_BITS = 1 << 25  # 4 MB, whatever the size of the benchmark
+# Pairs of equal seeds that a task holds at a time.
+PAIRS_AT_ONCE = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def running_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Karp-Rabin hash of every ``length`` word ids in a row, each made from the one before."""
+    """Karp-Rabin hash of every ``length`` word hashes in a row, each made from the one before."""
     if len(words) < length:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.int64)
     up = np.multiply.accumulate(np.full(len(words), _BASE, np.uint64))
     down = np.multiply.accumulate(np.full(len(words), pow(int(_BASE), -1, 1 << 64), np.uint64))
-    sums = np.r_[np.uint64(0), np.cumsum((words.astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)) * up)]
-    return (sums[length:] - sums[:-length]) * down[: len(words) - length + 1]
+    sums = np.r_[np.uint64(0), np.cumsum(words * up)]
+    hashes = (sums[length:] - sums[:-length]) * down[: len(words) - length + 1] + np.uint64(length)
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    return (hashes ^ (hashes >> np.uint64(29))).view(np.int64)
 
 
-def tiles(text: np.ndarray, item: np.ndarray, seeds: dict[int, int], min_words: int) -> list[tuple[int, int, int]]:
-    """Greedy tiling of ``item`` with word sequences of ``text``.
+def _word_hashes(text: str) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(word) for word in ascii_words(text)], np.uint64)
 
-    ``seeds`` gives the offsets of ``text`` at which a common sequence may start, with
-    the hash of the ``min_words`` words there. Returns ``(start in text, start in item,
-    words)``, longest tiles first, none overlapping.
+
+def common_runs(text: dict[int, int], item: list[int]) -> list[tuple[int, int, int]]:
+    """``(start in text, start in item, seeds)`` for each longest run of equal seeds.
+
+    ``text`` gives the seeds at offsets of the text, ``item`` those at all offsets of the item.
     """
     places = defaultdict(list)
-    for j, value in enumerate(running_hashes(item, min_words).tolist()):
-        places[value].append(j)
-    used_text, used_item, found = set(), np.zeros(len(item), bool), []
-    while True:
-        best = (0, 0, 0)
-        for i, value in seeds.items():
-            if i in used_text:
-                continue
-            for j in places.get(value, ()):
-                n = 0
-                while (
-                    i + n < len(text)
-                    and j + n < len(item)
-                    and text[i + n] == item[j + n]
-                    and not used_item[j + n]
-                    and i + n not in used_text
-                ):
-                    n += 1
-                best = max(best, (n, -i, -j))
-        n, i, j = best[0], -best[1], -best[2]
-        if n < min_words:
-            return found
-        found.append((i, j, n))
-        used_text.update(range(i, i + n))
-        used_item[j : j + n] = True
-
-
-class _Items:
-    """One block of the benchmark, ready to be looked up."""
-
-    def __init__(self, items: list[tuple], min_words: int):
-        self.ids, self.min_words = {}, min_words
-        self.items = []
-        owners = defaultdict(set)
-        for item_id, text in items:
-            words = np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in ascii_words(text)], np.int64)
-            if not len(words):
-                continue
-            # An item shorter than a seed is its own seed.
-            for value in running_hashes(words, min(min_words, len(words))).tolist():
-                owners[min(min_words, len(words)), value].add(len(self.items))
-            self.items.append((item_id, words))
-        self.owners = dict(owners)
-        self.seeds = {
-            length: np.array(sorted(v for n, v in self.owners if n == length), np.uint64)
-            for length in {n for n, _ in self.owners}
-        }
-
-    def leaks(self, text: str, min_coverage: float):
-        """``(item_id, coverage, tiles)`` for each item that is covered enough."""
-        words = np.array([self.ids.get(w, 0) for w in ascii_words(text)], np.int64)
-        offsets = defaultdict(dict)
-        for length, seeds in self.seeds.items():
-            hashes = running_hashes(words, length)
-            near = np.minimum(np.searchsorted(seeds, hashes), len(seeds) - 1)
-            for i in np.flatnonzero(seeds[near] == hashes).tolist():
-                for item in self.owners[length, int(hashes[i])]:
-                    offsets[item][i] = int(hashes[i])
-        for item, starts in offsets.items():
-            item_id, wanted = self.items[item]
-            found = tiles(words, wanted, starts, min(self.min_words, len(wanted)))
-            coverage = sum(n for *_, n in found) / len(wanted)
-            if coverage >= min_coverage:
-                yield item_id, coverage, [{"start": i, "item_start": j, "words": n} for i, j, n in found]
+    for j, seed in enumerate(item):
+        places[seed].append(j)
+    begins, ends = [], []
+
+    def close(pairs):
+        i, j = np.array(pairs, np.int64).reshape(-1, 2).T
+        for found, step, stop in ((begins, -1, -1), (ends, 1, len(item))):
+            goes_on = np.array([b + step != stop and text.get(a + step) == item[b + step] for a, b in pairs], bool)
+            found.append(np.stack([i - j, i], axis=1)[~goes_on])
+
+    pairs = []
+    for i in sorted(text):
+        pairs += [(i, j) for j in places.get(text[i], ())]
+        if len(pairs) >= PAIRS_AT_ONCE:
+            close(pairs)
+            pairs = []
+    close(pairs)
+    # Along each diagonal, the n-th run begins at the n-th begin and stops at the n-th end.
+    (shift, first), (_, last) = (x[np.lexsort((x[:, 1], x[:, 0]))].T for x in map(np.concatenate, (begins, ends)))
+    return list(zip(first.tolist(), (first - shift).tolist(), (last - first + 1).tolist(), strict=True))
+
+
+def tiles(text: dict[int, int], item: list[int], seed_words: int) -> list[tuple[int, int, int]]:
+    """Greedy tiling of an item with word sequences of a text, both given by their seeds.
+
+    Returns ``(start in text, start in item, words)``, longest tiles first, none
+    overlapping. Among equally long ones, the first in the text and then in the item counts.
+    """
+    waiting = [(-(n + seed_words - 1), i, j) for i, j, n in common_runs(text, item)]
+    heapify(waiting)
+    free_item = np.ones(len(item) + seed_words - 1, bool)
+    free_text = np.ones(max(text, default=0) + seed_words, bool)
+    found, room = [], True
+    while waiting and room:
+        n, i, j = heappop(waiting)
+        free = free_text[i : i - n] & free_item[j : j - n]
+        if free.all():
+            found.append((i, j, -n))
+            free_text[i : i - n] = free_item[j : j - n] = False
+            room = any(b - a >= seed_words for a, b in _stretches(free_item))
+        else:
+            for a, b in _stretches(free):
+                if b - a >= seed_words:
+                    heappush(waiting, (a - b, i + a, j + a))
+    return found
+
+
+def _stretches(free: np.ndarray) -> list[tuple[int, int]]:
+    """``[start, end)`` of each stretch of true values."""
+    edges = np.flatnonzero(np.diff(np.r_[False, free, False]))
+    return list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
+
+
+def _item_seeds(benchmark: DataFrame, item_col: str, text_col: str, min_words: int, min_coverage: float) -> DataFrame:
+    """``(item, item_id, n_words, spare, seeds)``; an item with enough coverage shares all
+    its seeds but at most ``spare``."""
+
+    def rows(tuples):
+        for item_id, text in tuples:
+            if len(words := _word_hashes(text)):
+                # An item shorter than a seed is its own seed.
+                length = min(min_words, len(words))
+                seeds = running_hashes(words, length)
+                # A tile has at least one seed for every ``length`` of its words.
+                shared = max(1, ceil(ceil(min_coverage * len(words) - 1e-9) / length))
+                yield item_id, len(words), shared - 1, seeds
+
+    kind = benchmark.schema[item_col].dataType.simpleString()
+    made = map_rows(
+        benchmark.filter(F.col(text_col).isNotNull()).select(item_col, text_col),
+        rows,
+        f"item_id {kind}, n_words int, spare int, seeds array<bigint>",
+    )
+    return stored(made.withColumn("item", F.monotonically_increasing_id()), "benchmark-seeds")
 
 
-def _blocks(benchmark: DataFrame):
-    """The benchmark in lists of bounded size."""
-    block, chars = [], 0
-    for row in benchmark.toLocalIterator():
-        block.append(tuple(row))
-        chars += len(row[1])
-        if len(block) >= BLOCK_ITEMS or chars >= BLOCK_CHARS:
-            yield block
-            block, chars = [], 0
-    if block:
-        yield block
+def _sieve(items: DataFrame) -> np.ndarray:
+    """Bit array of the benchmark's seeds, by their last bits."""
+    slot = F.col("seed").bitwiseAND(SIEVE_BITS - 1)
+    words = (
+        items.select(F.explode("seeds").alias("seed"))
+        .groupBy(F.shiftright(slot, 6).alias("at"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(seed & 63 as int))")).alias("bits"))
+        .toArrow()
+    )
+    sieve = np.zeros(SIEVE_BITS >> 6, np.int64)
+    sieve[words["at"].to_numpy()] = words["bits"].to_numpy()
+    return sieve
+
+
+def _text_seeds(docs: DataFrame, id_col: str, text_col: str, lengths: list[int], sieve: np.ndarray) -> DataFrame:
+    """``(doc, doc_id, hits)``: the seeds of each text that the benchmark may hold, too."""
+
+    def rows(tuples):
+        for doc_id, text in tuples:
+            words, hits = _word_hashes(text), []
+            for length in lengths:
+                seeds = running_hashes(words, length)
+                slots = seeds & (SIEVE_BITS - 1)
+                known = np.flatnonzero((sieve[slots >> 6] >> (slots & 63)) & 1)
+                hits += [{"at": i, "seed": s} for i, s in zip(known.tolist(), seeds[known].tolist(), strict=True)]
+            if hits:
+                yield doc_id, hits
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    made = map_rows(
+        docs.filter(F.col(text_col).isNotNull()).select(id_col, text_col),
+        rows,
+        f"doc_id {kind}, hits array<struct<at: int, seed: bigint>>",
+    )
+    return stored(made.withColumn("doc", F.monotonically_increasing_id()), "text-seeds")
 
 
 def benchmark_leaks(
@@ -142,21 +186,45 @@ def benchmark_leaks(
     occur whole. Null and empty texts and items match nothing. Items or documents that
     occur twice are reported twice. Other columns are ignored.
     """
-    texts = docs.filter(F.col(text_col).isNotNull()).select(id_col, text_col)
-    wanted = benchmark.filter(F.col(item_text_col).isNotNull()).select(item_col, item_text_col)
-    kinds = [df.schema[c].dataType.simpleString() for df, c in ((docs, id_col), (benchmark, item_col))]
-    ddl = (
-        f"doc_id {kinds[0]}, item_id {kinds[1]}, coverage double,"
-        " tiles array<struct<start: int, item_start: int, words: int>>"
+    items = _item_seeds(benchmark, item_col, item_text_col, min_words, min_coverage)
+    lengths = [row[0] for row in items.select(F.least("n_words", F.lit(min_words))).distinct().collect()]
+    texts = _text_seeds(docs, id_col, text_col, lengths, _sieve(items))
+
+    in_texts = texts.select("doc", F.explode("hits").alias("hit")).select("doc", "hit.*")
+    in_items = items.select("item", "spare", F.explode("seeds").alias("seed"))
+    frequency = in_texts.groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
+    frequent_first = Window.partitionBy("item").orderBy(F.desc("n"), "seed")
+    searched = (
+        in_items.join(frequency, "seed", "left")
+        .withColumn("nth", F.row_number().over(frequent_first))
+        .filter("nth > spare AND n IS NOT NULL")
+        .select("item", "seed")
+        .distinct()
+    )
+    pairs = searched.join(in_texts.select("doc", "seed"), "seed").select("doc", "item").distinct()
+    shared = (
+        pairs.join(in_items.select("item", "seed").distinct(), "item")
+        .join(in_texts, ["doc", "seed"])
+        .groupBy("doc", "item")
+        .agg(F.collect_list(F.struct("at", "seed")).alias("hits"))
+    )
+    compared = (
+        shared.join(items, "item")
+        .join(texts.select("doc", "doc_id"), "doc")
+        .select("doc_id", "item_id", "n_words", "seeds", "hits")
     )
 
-    def against(block):
-        def rows(tuples):
-            items = _Items(block, min_words)
-            for doc_id, text in tuples:
-                for leak in items.leaks(text, min_coverage) if items.seeds else ():
-                    yield doc_id, *leak
-
-        return map_rows(texts, rows, ddl)
-
-    return reduce(DataFrame.unionByName, map(against, _blocks(wanted)), docs.sparkSession.createDataFrame([], ddl))
+    def rows(tuples):
+        for doc_id, item_id, n_words, seeds, hits in tuples:
+            found = tiles({hit["at"]: hit["seed"] for hit in hits}, seeds, n_words - len(seeds) + 1)
+            coverage = sum(n for *_, n in found) / n_words
+            if coverage >= min_coverage:
+                yield doc_id, item_id, coverage, [{"start": i, "item_start": j, "words": n} for i, j, n in found]
+
+    doc_kind, item_kind = (compared.schema[c].dataType.simpleString() for c in ("doc_id", "item_id"))
+    return map_rows(
+        compared,
+        rows,
+        f"doc_id {doc_kind}, item_id {item_kind}, coverage double,"
+        " tiles array<struct<start: int, item_start: int, words: int>>",
+    )

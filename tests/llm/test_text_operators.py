@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from basketlens.llm.decontaminate import benchmark_leaks
+from basketlens.llm.decontaminate import benchmark_leaks, running_hashes, tiles
 from basketlens.llm.licenses import NOTICES, NoticeFinder, scan_licenses
 from basketlens.llm.line_dedup import dedupe_lines
 from basketlens.llm.quality_rules import Rules, host_verdicts, quality_rules
@@ -260,3 +260,69 @@ def test_benchmark_passages_are_found_in_any_order(spark):
     assert found[1][7]["coverage"] == 1.0
     assert [tuple(t) for t in found[1][7]["tiles"]] == [(1, 20, 20), (22, 0, 20)]
     assert benchmark_leaks(docs.limit(0), items).count() == benchmark_leaks(docs, items.limit(0)).count() == 0
+
+
+def plain_tiling(text, item, least):
+    """The longest common sequence of free words, again and again."""
+    found, used_text, used_item = [], set(), set()
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(text)):
+            for j in range(len(item)):
+                n = 0
+                while (
+                    i + n < len(text)
+                    and j + n < len(item)
+                    and text[i + n] == item[j + n]
+                    and i + n not in used_text
+                    and j + n not in used_item
+                ):
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < least:
+            return found
+        found.append((i, j, n))
+        used_text |= set(range(i, i + n))
+        used_item |= set(range(j, j + n))
+
+
+def test_tiling_takes_the_longest_free_sequence_each_time(monkeypatch):
+    monkeypatch.setattr("basketlens.llm.decontaminate.PAIRS_AT_ONCE", 7)
+    random = np.random.default_rng(5)
+    several = 0
+    for kinds in (1, 2, 3, 3, 4, 4) * 8:
+        text, item = (random.integers(1, kinds + 1, n).astype(np.uint64) for n in random.integers(3, 40, 2))
+        seeds = running_hashes(item, 3).tolist()
+        found = tiles(dict(enumerate(running_hashes(text, 3).tolist())), seeds, 3)
+        assert found == plain_tiling(text.tolist(), item.tolist(), 3)
+        several += len(found) > 2
+    assert several > 5
+
+
+def test_repetitive_texts_are_tiled_in_little_time():
+    text, item = np.ones(50_000, np.uint64), np.ones(200, np.uint64)
+    found = tiles(dict(enumerate(running_hashes(text, 5).tolist())), running_hashes(item, 5).tolist(), 5)
+    assert found == [(0, 0, 200)]
+
+
+def test_all_leaks_are_found_among_items_with_common_phrases(spark):
+    # Questions that share most of their words, whole, cut, moved and repeated.
+    phrase = "which of the following answers is right for the question about".split()
+    items = [phrase + numbered(n, 100 * n) for n in range(14)] + [phrase[:3], ["a"] * 30]
+    texts = [phrase * 3, ["a"] * 200, numbered(50), phrase[:3]]
+    for n, item in enumerate(items):
+        texts += [["x"] + item + ["y"], item[: len(item) * 2 // 3], item[n:] + ["z"] + item[:n]]
+    expected = {}
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            found = plain_tiling(text, item, min(5, len(item)))
+            if (coverage := sum(n for *_, n in found) / len(item)) >= 0.6:
+                expected[i, j] = (coverage, found)
+    docs, benchmark = (
+        spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate(rows)], f"{name} bigint, text string")
+        for rows, name in ((texts, "doc_id"), (items, "item_id"))
+    )
+    result = benchmark_leaks(docs.union(docs.limit(1)), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]): (r["coverage"], [tuple(t) for t in r["tiles"]]) for r in result} == expected
+    assert len(result) == len(expected) + sum(i == 0 for i, _ in expected)
