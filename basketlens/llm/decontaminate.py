@@ -15,7 +15,6 @@ items have in common don't bring them together.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from heapq import heapify, heappop, heappush
 from math import ceil
 
@@ -54,24 +53,27 @@ def common_runs(text: dict[int, int], item: list[int]) -> list[tuple[int, int, i
 
     ``text`` gives the seeds at offsets of the text, ``item`` those at all offsets of the item.
     """
-    places = defaultdict(list)
-    for j, seed in enumerate(item):
-        places[seed].append(j)
-    begins, ends = [], []
+    own = np.array(item, np.int64)
+    order = np.argsort(own, kind="stable")
+    at = np.array(sorted(text), np.int64)
+    seeds = np.array([text[i] for i in at.tolist()], np.int64)
+    low, high = (np.searchsorted(own[order], seeds, side) for side in ("left", "right"))
+    # Seeds by offset, with room on both sides.
+    dense, known = np.zeros(at[-1] + 3, np.int64), np.zeros(at[-1] + 3, bool)
+    dense[at + 1], known[at + 1] = seeds, True
+    own_known = np.r_[False, np.ones(len(own), bool), False]
+    own = np.r_[0, own, 0]
 
-    def close(pairs):
-        i, j = np.array(pairs, np.int64).reshape(-1, 2).T
-        for found, step, stop in ((begins, -1, -1), (ends, 1, len(item))):
-            goes_on = np.array([b + step != stop and text.get(a + step) == item[b + step] for a, b in pairs], bool)
+    begins, ends = [], []
+    step = max(1, PAIRS_AT_ONCE // len(item))
+    for start in range(0, len(at), step):
+        part = slice(start, start + step)
+        counts = high[part] - low[part]
+        i = np.repeat(at[part], counts)
+        j = order[np.arange(counts.sum()) + np.repeat(low[part] - np.cumsum(counts) + counts, counts)]
+        for found, a, b in ((begins, i, j), (ends, i + 2, j + 2)):
+            goes_on = known[a] & own_known[b] & (dense[a] == own[b])
             found.append(np.stack([i - j, i], axis=1)[~goes_on])
-
-    pairs = []
-    for i in sorted(text):
-        pairs += [(i, j) for j in places.get(text[i], ())]
-        if len(pairs) >= PAIRS_AT_ONCE:
-            close(pairs)
-            pairs = []
-    close(pairs)
     # Along each diagonal, the n-th run begins at the n-th begin and stops at the n-th end.
     (shift, first), (_, last) = (x[np.lexsort((x[:, 1], x[:, 0]))].T for x in map(np.concatenate, (begins, ends)))
     return list(zip(first.tolist(), (first - shift).tolist(), (last - first + 1).tolist(), strict=True))
@@ -86,7 +88,7 @@ def tiles(text: dict[int, int], item: list[int], seed_words: int) -> list[tuple[
     waiting = [(-(n + seed_words - 1), i, j) for i, j, n in common_runs(text, item)]
     heapify(waiting)
     free_item = np.ones(len(item) + seed_words - 1, bool)
-    free_text = np.ones(max(text, default=0) + seed_words, bool)
+    free_text = np.ones(max(text) + seed_words, bool)
     found, room = [], True
     while waiting and room:
         n, i, j = heappop(waiting)
