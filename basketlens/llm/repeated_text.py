@@ -1,8 +1,9 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
 A string counts as repeated if it is ``length`` bytes long and also starts anywhere
-else, in the same document or another. The search refines buckets the way suffix
-sorting with bucket pointers does, without ever sorting all suffixes:
+else, in the same document or another. The search refines
+buckets the way suffix sorting with bucket pointers does, without ever sorting all
+suffixes:
 
 1. Every offset falls into a bucket by its first ``length / 4`` bytes. A string of
    ``length`` bytes is represented by the smallest bucket that starts within it.
@@ -10,9 +11,11 @@ sorting with bucket pointers does, without ever sorting all suffixes:
    one, so a document turns into few runs of offsets. Only buckets that occur again
    go on.
 2. Runs whose whole text occurs again are settled at once; one copy stands for all.
-3. For the rest, buckets are refined by the bucket identifiers of later offsets: two
-   neighbouring buckets give the bucket of twice the length, and these are used again
-   for the full length. Offsets that still share a bucket start equal strings.
+3. The rest is refined in two rounds, each for what the one before leaves: first by the
+   text that strings at nearly the same distance from the bucket have in common, then
+   by the bucket identifiers of later offsets. There two neighbouring buckets give the
+   bucket of twice the length, and these are used again for the full length. Offsets
+   that still share a bucket start equal strings.
 
 Bucket identifiers are 64-bit hashes of the bucket's bytes, so all documents agree on
 them without a common table.
@@ -24,7 +27,7 @@ import hashlib
 from functools import cache
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.common import map_rows, stored
@@ -94,67 +97,89 @@ def _segments(data: bytes, length: int):
 
 
 def _runs(data: bytes, length: int):
-    """``(bucket, whole, start, count, again)`` for runs of offsets with one representative.
+    """``(bucket, whole, start, count, copies)`` for runs of offsets with one representative.
 
-    ``again`` tells that the representative occurs more than once within the run's text,
-    as it does in text that repeats itself.
+    A run ends where its representative does, so equal strings lie at the same distance
+    from it. Text that repeats itself gives equal runs in a row, which count as copies.
     """
     for begin, offsets in _segments(data, length):
         found = offsets.representatives()
-        starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+        passed = offsets.buckets[: len(found) - 1] == found[:-1]
+        starts = np.flatnonzero(np.r_[True, (found[1:] != found[:-1]) | passed])
         counts = np.diff(np.r_[starts, len(found)])
         whole = offsets.texts(starts, starts + counts + length - 1)
-        stops = starts + counts + length - offsets.gram
-        again = [
-            np.count_nonzero(offsets.buckets[start:stop] == bucket) > 1
-            for start, stop, bucket in zip(starts.tolist(), stops.tolist(), found[starts], strict=True)
-        ]
-        yield found[starts].view(np.int64), whole.view(np.int64), starts + begin, counts, again
+        first = np.flatnonzero(np.r_[True, (found[starts[1:]] != found[starts[:-1]]) | (whole[1:] != whole[:-1])])
+        copies = np.diff(np.r_[first, len(starts)])
+        starts = starts[first]
+        yield found[starts].view(np.int64), whole[first].view(np.int64), starts + begin, counts[first], copies
 
 
-def _repeated_offsets(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
-    """Documents that may hold repeated strings, with their runs; and the offsets of
-    strings in unsettled runs that start elsewhere, too."""
+def _shared_runs(docs: DataFrame, length: int) -> DataFrame:
+    """``(key, runs)``: the runs of each document whose bucket occurs again.
+
+    A run is ``settled`` if its whole text occurs again. It is ``shown`` if it stands for
+    its text where other runs of the bucket are unsettled. Buckets are counted with
+    partial aggregates and joined back, so that a passage that many documents share
+    doesn't meet in one task.
+    """
 
     def rows(tuples):
         for key, text in tuples:
             for found in _runs(text.encode("utf-8", "replace"), length):
                 yield key, *found
 
-    runs = map_rows(
-        docs.filter(F.octet_length("text") >= length).select("key", "text"),
-        rows,
-        "key bigint, bucket array<bigint>, whole array<bigint>, start array<bigint>, count array<bigint>,"
-        " again array<boolean>",
-    ).select("key", F.explode(F.arrays_zip("bucket", "whole", "start", "count", "again")).alias("run"))
-    same = Window.partitionBy("bucket", "whole")
-    bucket = Window.partitionBy("bucket")
-    shared = (
-        runs.select("key", "run.*")
-        .repartition("bucket")
-        .withColumn("n_same", F.count(F.lit(1)).over(same))
-        .withColumn("nth", F.row_number().over(same.orderBy("key", "start")))
-        .withColumn("varied", F.col("again") | (F.min("whole").over(bucket) != F.max("whole").over(bucket)))
-        .withColumn("asked", F.min("n_same").over(bucket) == 1)
-        .filter("n_same > 1 OR varied")
-        .select(
-            "key",
-            F.struct(
-                "start",
-                "count",
-                (F.col("n_same") > 1).alias("settled"),
-                (F.col("varied") & F.col("asked") & (F.col("nth") == 1)).alias("shown"),
-            ).alias("run"),
+    runs = stored(
+        map_rows(
+            docs.filter(F.octet_length("text") >= length).select("key", "text"),
+            rows,
+            "key bigint, bucket array<bigint>, whole array<bigint>, start array<int>, count array<int>, copies array<int>",
+        ),
+        "text-runs",
+    )
+    runs = runs.select("key", F.explode(F.arrays_zip(*runs.columns[1:])).alias("run")).select("key", "run.*")
+    repeated = (
+        runs.groupBy("bucket")
+        .agg(F.sum("copies").alias("n"), (F.min("whole") != F.max("whole")).alias("varied"))
+        .filter("n > 1")
+        .select("bucket", "varied")
+    )
+    kept = stored(runs.join(repeated, "bucket"), "shared-runs")
+    same = kept.groupBy("bucket", "whole").agg(
+        F.sum("copies").alias("n_same"), F.min(F.struct("key", "start")).alias("first"), F.first("varied").alias("varied")
+    )
+    asked = same.filter("varied AND n_same = 1").select("bucket").distinct().withColumn("asked", F.lit(True))
+    known = same.join(asked, "bucket", "left").select("bucket", "whole", "n_same", "first", "asked")
+    return (
+        kept.join(known, ["bucket", "whole"])
+        .groupBy("key")
+        .agg(
+            F.collect_list(
+                F.struct(
+                    "bucket",
+                    "start",
+                    "count",
+                    "copies",
+                    (F.col("n_same") > 1).alias("settled"),
+                    (F.col("asked").isNotNull() & (F.col("first") == F.struct("key", "start"))).alias("shown"),
+                )
+            ).alias("runs")
         )
     )
+
+
+def _repeated_offsets(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Documents that may hold repeated strings, with their runs; and the offsets of
+    strings in unsettled runs that start elsewhere, too."""
     # Short row numbers take less room in the exchange of offsets than the keys.
     held = stored(
         docs.select("key", "text")
-        .join(shared.groupBy("key").agg(F.collect_list("run").alias("runs")), "key")
+        .join(_shared_runs(docs, length), "key")
         .withColumn("row", F.monotonically_increasing_id()),
         "repeated-text",
     )
 
+    near = max(1, length // 16)
+
     def refine(tuples):
         for row, text, found in tuples:
             shown = [run for run in found if run["shown"]]
@@ -163,23 +188,41 @@ def _repeated_offsets(docs: DataFrame, length: int) -> tuple[DataFrame, DataFram
             for begin, offsets in _segments(text.encode("utf-8", "replace"), length):
                 refined = offsets.refined().view(np.int64)
                 for run in shown:
-                    if begin <= run["start"] < begin + SEGMENT:
-                        at = run["start"] - begin
-                        yield row, run["start"], run["settled"], refined[at : at + run["count"]]
-
-    refined = map_rows(
-        held.select("row", "text", "runs"), refine, "row bigint, start int, settled boolean, buckets array<bigint>"
-    )
-    # Offsets of settled runs are there to be met; their own place isn't needed.
-    offsets = refined.select("row", "start", "settled", F.posexplode("buckets").alias("place", "bucket")).select(
-        F.when(~F.col("settled"), F.col("row")).alias("row"),
-        F.when(~F.col("settled"), F.col("start") + F.col("place")).alias("offset"),
-        "bucket",
-    )
-    again = (
-        offsets.withColumn("n", F.count(F.lit(1)).over(bucket)).filter("n > 1 AND row IS NOT NULL").select("row", "offset")
+                    if not begin <= run["start"] < begin + SEGMENT:
+                        continue
+                    first = run["start"] - begin
+                    stop = first + run["count"]
+                    ahead = offsets.buckets[first : first + length].view(np.int64)
+                    place = first + int(np.argmax(ahead == run["bucket"]))
+                    # Strings whose distance from the bucket is nearly the same have this text in common.
+                    group = (place - np.arange(first, stop)) // near
+                    starts = first + np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+                    core = place - near * group[starts - first]
+                    common = offsets.texts(core, core + length - near + 1).view(np.int64)
+                    ends = np.r_[starts[1:], stop]
+                    for start, end, value in zip(*(x.tolist() for x in (starts, ends, common)), strict=True):
+                        # Offsets of settled runs are there to be met; their own place isn't needed.
+                        own = (None, None) if run["settled"] else (row, start + begin)
+                        yield *own, run["bucket"], value, refined[start:end]
+
+    groups = stored(
+        map_rows(
+            held.select("row", "text", "runs"),
+            refine,
+            "row bigint, start int, bucket bigint, common bigint, refined array<bigint>",
+        ),
+        "string-groups",
     )
-    return held, again
+    likely = stored(_occurring_again(groups, ["bucket", "common"]), "likely-strings")
+    offsets = likely.select("row", "start", "bucket", F.posexplode("refined").alias("place", "refined"))
+    # Equal strings agree in both identifiers, 128 bits in all.
+    again = _occurring_again(offsets, ["bucket", "refined"]).filter("row IS NOT NULL")
+    return held, again.select("row", (F.col("start") + F.col("place")).alias("offset"))
+
+
+def _occurring_again(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Rows whose ``key`` occurs more than once, counted without meeting in one task."""
+    return rows.join(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key), key)
 
 
 def covered_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -215,7 +258,7 @@ def remove_repeated_text(
             data = text.encode("utf-8", "replace")
             settled = [run for run in runs if run["settled"]]
             starts = np.array([run["start"] for run in settled] + (found or []), np.int64)
-            extra = np.array([run["count"] - 1 for run in settled] + [0] * len(found or []), np.int64)
+            extra = np.array([run["count"] * run["copies"] - 1 for run in settled] + [0] * len(found or []), np.int64)
             if spans := covered_spans(starts, starts + extra + length):
                 kept, at = hashlib.sha256(), 0
                 for start, end in spans:

@@ -167,7 +167,8 @@ def test_long_texts_are_searched_in_stretches(spark, monkeypatch):
     from basketlens.llm.repeated_text import _runs
 
     data = (" ".join(numbered(60)) + PASSAGE[:200]).encode()
-    pieces = [(s, n) for _, _, starts, counts, _ in _runs(data, 40) for s, n in zip(starts, counts, strict=True)]
+    runs = [run for *_, found, counts, copies in _runs(data, 40) for run in zip(found, counts, copies, strict=True)]
+    pieces = [(start, count * copies) for start, count, copies in runs]
     assert [s for s, _ in pieces] == [0, *(s + n for s, n in pieces)][:-1]
     assert pieces[-1][0] + pieces[-1][1] == len(data) - 39
 
@@ -326,3 +327,18 @@ def test_all_leaks_are_found_among_items_with_common_phrases(spark):
     result = benchmark_leaks(docs.union(docs.limit(1)), benchmark).collect()
     assert {(r["doc_id"], r["item_id"]): (r["coverage"], [tuple(t) for t in r["tiles"]]) for r in result} == expected
     assert len(result) == len(expected) + sum(i == 0 for i, _ in expected)
+
+
+def test_repeated_strings_within_and_across_repetitive_texts(spark):
+    random, length = np.random.default_rng(3), 40
+    parts = ["".join(random.choice(list("ab"), n)) for n in (1, 3, 17, 45, 60, 90)]
+    texts = ["".join(parts[i] * k for i, k in random.integers(0, [6, 5], (6, 2)) + [0, 1]) for _ in range(30)]
+    texts += [parts[1] * 60, parts[5] + "c" + parts[4], "d" * 41, "e" * 40]
+    starts = Counter(text[i : i + length] for text in texts for i in range(len(text) - length + 1))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for row in remove_repeated_text(docs, length=length).collect():
+        text, gone = texts[row["doc_id"]], set()
+        for i in range(len(text) - length + 1):
+            if starts[text[i : i + length]] > 1:
+                gone |= set(range(i, i + length))
+        assert {i for span in row["spans"] for i in range(span["start"], span["end"])} == gone
