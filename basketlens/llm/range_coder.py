@@ -10,9 +10,10 @@ and the frequencies of ids in the chunk (order 0, kept in the header). A context
 has been right lately gets a larger share; what is left goes to order 0, so any id
 can always be coded.
 
-Layout, little-endian: ``HEADER`` (magic, number of ids, number of different ids);
-the different ids and their order-0 frequencies (uint32 each); for each block its
-number of 16-bit words and the CRC-32 of its ids as uint32 (uint32 each); the words.
+Layout, little-endian: ``HEADER`` (magic, CRC-32 of all that follows up to the words);
+``COUNTS`` (number of ids, number of different ids); the different ids and their order-0
+frequencies (uint32 each); for each block its number of 16-bit words and the CRC-32 of
+its ids as uint32 (uint32 each); the words.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import zlib
 import numpy as np
 
 BLOCK = 1024
-HEADER = struct.Struct("<4sQI")
+HEADER, COUNTS = struct.Struct("<4sI"), struct.Struct("<QI")
 MAGIC = b"TIDB"
 
 _SLOTS = 1024  # contexts that a block's tables tell apart, for each order
@@ -89,9 +90,9 @@ def encode_ids(ids: np.ndarray) -> bytes:
     """Compress a one-dimensional array of ids from 0 to 2^32 - 1 (at most 2^19 different ones)."""
     ids = np.ascontiguousarray(ids, "<u4")
     symbols, ranks, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    head = HEADER.pack(MAGIC, len(ids), len(symbols))
+    tables = COUNTS.pack(len(ids), len(symbols))
     if not len(ids):
-        return head
+        return HEADER.pack(MAGIC, zlib.crc32(tables)) + tables
     if len(symbols) > 1 << (_COUNT_BITS - 1):
         raise ValueError("a chunk has too many different ids")
     frequency = _frequencies(counts)
@@ -123,32 +124,40 @@ def encode_ids(ids: np.ndarray) -> bytes:
         give(np.arange(blocks))
         low <<= _WORD
     sums = [zlib.crc32(ids[i : i + BLOCK]) for i in range(0, len(ids), BLOCK)]
-    return b"".join(
-        [
-            head,
-            symbols.astype("<u4").tobytes(),
-            frequency.astype("<u4").tobytes(),
-            np.array([filled, sums]).T.astype("<u4").tobytes(),
-            words[np.arange(words.shape[1]) < filled[:, None]].tobytes(),
-        ]
-    )
+    tables += b"".join(x.astype("<u4").tobytes() for x in (symbols, frequency, np.array([filled, sums]).T))
+    coded = words[np.arange(words.shape[1]) < filled[:, None]].tobytes()
+    return HEADER.pack(MAGIC, zlib.crc32(tables)) + tables + coded
 
 
 def decode_ids(data: bytes) -> np.ndarray:
     """The ids that ``encode_ids`` compressed; raises ``ValueError`` if a block is damaged."""
-    magic, n_ids, n_symbols = HEADER.unpack_from(data)
+    ids, damaged = recover_ids(data)
+    if damaged:
+        raise ValueError(f"damaged blocks in a chunk of token ids: {damaged}")
+    return ids
+
+
+def recover_ids(data: bytes) -> tuple[np.ndarray, list[int]]:
+    """The ids of a chunk and the numbers of its damaged blocks, whose ids are not to be used.
+
+    Raises ``ValueError`` if the tables are damaged, which all blocks need.
+    """
+    magic, checksum = HEADER.unpack_from(data)
     if magic != MAGIC:
         raise ValueError("not a chunk of token ids")
+    n_ids, n_symbols = COUNTS.unpack_from(data, HEADER.size)
+    blocks, at = -(-n_ids // BLOCK), HEADER.size + COUNTS.size
+    if zlib.crc32(data[HEADER.size : at + 8 * (n_symbols + blocks)]) != checksum:
+        raise ValueError("the tables of a chunk of token ids are damaged")
     if not n_ids:
-        return np.empty(0, "<u4")
-    blocks, at = -(-n_ids // BLOCK), HEADER.size
+        return np.empty(0, "<u4"), []
     symbols, frequency = np.frombuffer(data, "<u4", 2 * n_symbols, at).reshape(2, -1)
     at += 8 * n_symbols
     filled, sums = np.frombuffer(data, "<u4", 2 * blocks, at).reshape(-1, 2).astype(np.int64).T
-    words = np.frombuffer(data, "<u2", -1, at + 8 * blocks).astype(np.uint64)
-    if len(words) != filled.sum():
-        raise ValueError("a chunk of token ids is cut short")
-    words = np.r_[words, np.zeros(4, np.uint64)]
+    # Where a chunk has been cut short, blocks past the cut read zeros and fail their checksums.
+    words = np.zeros(filled.sum() + 4, np.uint64)
+    coded = data[at + 8 * blocks : at + 8 * blocks + 2 * int(filled.sum())]
+    words[: len(coded) // 2] = np.frombuffer(coded, "<u2", len(coded) // 2)
     bounds = np.r_[0, np.cumsum(frequency.astype(np.int64))]
     of_count = np.repeat(np.arange(n_symbols), frequency)
 
@@ -189,7 +198,5 @@ def decode_ids(data: bytes) -> np.ndarray:
         _shift(low, size, take)
         model.update(x)
     ids = symbols[steps.T.reshape(-1)[:n_ids]]
-    for i, checksum in enumerate(sums):
-        if zlib.crc32(np.ascontiguousarray(ids[i * BLOCK : (i + 1) * BLOCK])) != checksum:
-            raise ValueError(f"block {i} of a chunk of token ids is damaged")
-    return ids
+    found = [zlib.crc32(np.ascontiguousarray(ids[i : i + BLOCK])) for i in range(0, n_ids, BLOCK)]
+    return ids, np.flatnonzero(np.array(found) != sums).tolist()

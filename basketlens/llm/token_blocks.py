@@ -21,7 +21,7 @@ from pyspark.taskcontext import TaskContext
 from tokenizers import Tokenizer
 
 from basketlens.llm.common import map_rows, spark_of
-from basketlens.llm.range_coder import decode_ids, encode_ids
+from basketlens.llm.range_coder import BLOCK, decode_ids, encode_ids, recover_ids
 from basketlens.session import new_run_dir
 
 # A chunk ends with the document that brings it to this many ids.
@@ -128,21 +128,24 @@ def write_token_blocks(
     chunks.write.option("parquet.block.size", 16 << 20).parquet(path)
 
 
-def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
+def read_token_blocks(spark: SparkSession, path: str, recover: bool = False) -> DataFrame:
     """``(doc_id, start, tokens)`` for each document written to ``path``.
 
     ``start`` counts the ids of all documents before it; ``tokens`` holds its own ids,
     the end id included, as little-endian unsigned 32-bit integers. Checksums are
-    verified on the way.
+    verified on the way: a damaged block ends the job or, with ``recover``, gives null
+    ``tokens`` for the documents that have ids in it.
     """
     chunks = spark.read.parquet(path)
     kind = chunks.schema["doc_ids"].dataType.elementType.simpleString()
 
     def rows(tuples):
         for part, first, doc_ids, lengths, data in tuples:
-            ids, at = decode_ids(data), 0
+            (ids, damaged), at = recover_ids(data) if recover else (decode_ids(data), []), 0
+            lost = set(damaged)
             for doc_id, length in zip(doc_ids, lengths, strict=True):
-                yield part, first + at, doc_id, ids[at : at + length].tobytes()
+                whole = lost.isdisjoint(range(at // BLOCK, (at + length - 1) // BLOCK + 1))
+                yield part, first + at, doc_id, ids[at : at + length].tobytes() if whole else None
                 at += length
 
     sizes = chunks.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))

@@ -15,7 +15,7 @@ from basketlens.llm import queries
 from basketlens.llm.components import connected_components
 from basketlens.llm.compression_quality import fit_quality, score_quality
 from basketlens.llm.mixing import block_order, mix_sources
-from basketlens.llm.range_coder import BLOCK, decode_ids, encode_ids
+from basketlens.llm.range_coder import BLOCK, decode_ids, encode_ids, recover_ids
 from basketlens.llm.token_blocks import PieceEncoder, read_token_blocks, token_corpus, write_token_blocks
 from basketlens.llm.toxicity import features, fit_toxicity, labelled_sample, score_toxicity
 from basketlens.session import new_run_dir
@@ -39,6 +39,35 @@ def test_range_coder_uses_contexts_and_notices_damage():
         decode_ids(data[:-40] + bytes(40))
 
 
+def test_blocks_survive_the_damage_of_others():
+    ids = np.random.default_rng(4).integers(0, 3000, 6 * BLOCK + 5).astype("<u4")
+    data = encode_ids(ids)
+    for at in (len(data) - 6000, len(data) - 3000):
+        changed = bytearray(data)
+        changed[at] ^= 255
+        found, damaged = recover_ids(bytes(changed))
+        assert len(damaged) == 1
+        good = np.delete(np.arange(len(ids)), np.s_[damaged[0] * BLOCK : (damaged[0] + 1) * BLOCK])
+        assert (found[good] == ids[good]).all()
+    found, damaged = recover_ids(data[:-3001])
+    assert damaged[-1] == 6 and 0 not in damaged and (found[: damaged[0] * BLOCK] == ids[: damaged[0] * BLOCK]).all()
+    with pytest.raises(ValueError, match="tables"):
+        recover_ids(data[:30] + bytes([data[30] ^ 1]) + data[31:])
+
+
+def test_documents_outside_damaged_blocks_are_recovered(spark):
+    texts = ["first words", " ".join(str(i) for i in range(3000)), "last words", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    path, damaged = new_run_dir(spark, "token-test"), new_run_dir(spark, "token-test")
+    write_token_blocks(docs.withColumn("one", F.lit(1)), path, queries.tokenizer_file(), order=["one"])
+    chunks = spark.read.parquet(path)
+    cut = F.expr("substring(ids, 1, length(ids) - 1500)")  # made-up damage: the end of the file is lost
+    chunks.withColumn("ids", cut).write.parquet(damaged)
+    whole = {r["doc_id"]: r["tokens"] for r in read_token_blocks(spark, path).collect()}
+    found = {r["doc_id"]: r["tokens"] for r in read_token_blocks(spark, damaged, recover=True).collect()}
+    assert len(found) == 4 and found[0] == whole[0] and found[1] is found[2] is found[3] is None
+
+
 # Made up to try the tokenizer's splitting: odd spaces, control characters, mixed scripts.
 TRICKY = [
     "",
