@@ -63,7 +63,9 @@ def write_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
         rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("_file"), "_metadata.row_index")
     except AnalysisException:
         return token_corpus(docs, queries.tokenizer_file())
-    return token_corpus(rows, queries.tokenizer_file(), order=["_file", "row_index"])
+    # Part numbers have five digits or more, so they are compared as numbers.
+    part = F.regexp_extract("_file", r"^part-(\d+)", 1).try_cast("long")
+    return token_corpus(rows.withColumn("_part", part), queries.tokenizer_file(), order=["_part", "_file", "row_index"])
 
 
 STAGES = [
