@@ -330,3 +330,22 @@ def test_edge_cases_without_rows(spark):
         "detail",
     )
     assert defects == [("bad_date", "31-12-2023"), ("bad_token", "x12"), ("no_customer", None), ("no_store", None)]
+
+
+def test_product_lists_are_parsed_once_and_in_full(spark):
+    from basketlens.functions.parsing import purchase_timestamp
+    from basketlens.operators.load import explode_units, typed_transactions
+
+    # Made-up lists: plain ones, and ones with every kind of token that needs more care.
+    lists = ["1 2 2", " 007  8 ", "", " ", None, "5.0 1e2 x +5 -5", "3\u00a04\t5", "6\u2028", "7\n", "99999999999999999999 9"]
+    rows = [("A_Tran.csv", i, "2024-01-30 10:00:00", "T1", "anna", text) for i, text in enumerate(lists)]
+    units = explode_units(typed_transactions(receipts_df(spark, rows)))
+    found = sorted((r.transaction_id, r.product_id) for r in units.collect())
+    wanted = [(0, 1), (0, 2), (0, 2), (1, 7), (1, 8), (5, 5), (5, 100), (6, 3), (6, 4), (6, 5), (7, 6), (8, 7), (9, 9)]
+    assert found == wanted
+    # The lists are split once for each of the two ways to parse them, not again by a filter.
+    plan = units._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 2
+    dates = spark.createDataFrame([("2024-02-29 10:15:00",), ("2024-02-30 10:15:00",), (" 2024-02-29T10:15 ",)], "d string")
+    parsed = [r[0] for r in dates.select(purchase_timestamp(F.col("d")).cast("string")).collect()]
+    assert parsed == ["2024-02-29 10:15:00", None, "2024-02-29 10:15:00"]
