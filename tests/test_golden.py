@@ -349,3 +349,18 @@ def test_product_lists_are_parsed_once_and_in_full(spark):
     dates = spark.createDataFrame([("2024-02-29 10:15:00",), ("2024-02-30 10:15:00",), (" 2024-02-29T10:15 ",)], "d string")
     parsed = [r[0] for r in dates.select(purchase_timestamp(F.col("d")).cast("string")).collect()]
     assert parsed == ["2024-02-29 10:15:00", None, "2024-02-29 10:15:00"]
+
+
+def test_customer_features_work_the_items_out_once(spark):
+    tx = spark.createDataFrame([("anna",), ("anna",), ("bert",), (None,)], "customer_id string")
+    items = spark.createDataFrame([("anna", 1, 5), ("anna", 2, 5), (None, 3, 6)], "customer_id string, product_id long, category_id long")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    features = customers.customer_features(tx, items.mapInPandas(counted, items.schema)).collect()
+    assert sorted(map(tuple, features)) == [("anna", 2, 2, 2, 1, 1.0), ("bert", 1, 0, 0, 0, 0.0)]
+    assert read.value == 3
