@@ -364,3 +364,16 @@ def test_customer_features_work_the_items_out_once(spark):
     features = customers.customer_features(tx, items.mapInPandas(counted, items.schema)).collect()
     assert sorted(map(tuple, features)) == [("anna", 2, 2, 2, 1, 1.0), ("bert", 1, 0, 0, 0, 0.0)]
     assert read.value == 3
+
+
+def test_category_boxplot_works_the_items_out_once(spark):
+    items = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "category_name string, product_id long")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    assert customers.category_boxplot(items.mapInPandas(counted, items.schema)).first().total_categories == 2
+    assert read.value == 3
