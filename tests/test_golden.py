@@ -377,3 +377,13 @@ def test_category_boxplot_works_the_items_out_once(spark):
 
     assert customers.category_boxplot(items.mapInPandas(counted, items.schema)).first().total_categories == 2
     assert read.value == 3
+
+
+def test_boxplot_outliers_reads_the_receipts_before_its_summary(spark, data_dir):
+    import os
+
+    from basketlens.plans import jobs
+
+    # Several steps need the customers; none of them goes back to the receipts.
+    files = jobs.boxplot_outliers(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
+    assert files and not any("receipts" in f for f in files)
