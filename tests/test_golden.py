@@ -387,3 +387,13 @@ def test_boxplot_outliers_reads_the_receipts_before_its_summary(spark, data_dir)
     # Several steps need the customers; none of them goes back to the receipts.
     files = jobs.boxplot_outliers(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
     assert files and not any("receipts" in f for f in files)
+
+
+def test_standardize_features_reads_the_receipts_before_its_summary(spark, data_dir):
+    import os
+
+    from basketlens.plans import jobs
+
+    # Several steps need the customers; none of them goes back to the receipts.
+    files = jobs.standardize_features(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
+    assert files and not any("receipts" in f for f in files)
