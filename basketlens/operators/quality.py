@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.parsing import (
     WHITESPACE_CLASS,
     formatted_timestamp,
+    listed_numbers,
     null_text,
     purchase_timestamp,
     split_tokens,
@@ -32,11 +33,14 @@ def quarantine_bad_receipts(receipts: DataFrame, date_format: str | None = None)
     ``no_date``, ``no_customer``, ``no_store``, ``empty_basket`` (no valid
     token) and ``bad_token`` (detail is the first non-empty invalid token).
     """
-    records = receipt_records(receipts)
+    records = receipt_records(receipts).withColumn("numbers", listed_numbers(null_text(F.col("product_list"))))
     raw_date = null_text(F.col("purchase_date"))
-    tokens = F.coalesce(split_tokens(null_text(F.col("product_list"))), F.array().cast("array<string>"))
-    valid = F.filter(tokens, lambda t: token_is_valid(t))
-    invalid = F.filter(tokens, lambda t: (t != F.lit("")) & ~token_is_valid(t))
+    valid = F.coalesce(F.exists("numbers", lambda n: n.isNotNull()), F.lit(False))
+    # Tokens are looked at one by one only in the few lists where one of them is no number.
+    invalid = F.when(
+        F.exists("numbers", lambda n: n.isNull()),
+        F.filter(split_tokens(F.col("product_list")), lambda t: (t != F.lit("")) & ~token_is_valid(t)),
+    )
     no_text = F.lit(None).cast("string")
     defects = F.array(
         F.struct(
@@ -56,7 +60,7 @@ def quarantine_bad_receipts(receipts: DataFrame, date_format: str | None = None)
             null_text(F.col("store_id")).isNull().alias("hit"),
         ),
         F.struct(
-            F.lit("empty_basket").alias("reason"), no_text.alias("detail"), (F.size(valid) == 0).alias("hit")
+            F.lit("empty_basket").alias("reason"), no_text.alias("detail"), (~valid).alias("hit")
         ),
         F.struct(
             F.lit("bad_token").alias("reason"),

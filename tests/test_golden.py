@@ -397,3 +397,22 @@ def test_standardize_features_reads_the_receipts_before_its_summary(spark, data_
     # Several steps need the customers; none of them goes back to the receipts.
     files = jobs.standardize_features(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
     assert files and not any("receipts" in f for f in files)
+
+
+def test_quarantine_casts_plain_lists_at_once(spark):
+    from basketlens.operators import quality
+
+    # Made-up records: a number too long for a code, blanks around a code, and a word after one.
+    lists = ["12 " + "9" * 25, " 7  8 ", "5 x1 y2", "9" * 25, "  ", None]
+    rows = [("Z_Tran.csv", i, "2024-01-02 10:00:00", "T1", "C1", text) for i, text in enumerate(lists)]
+    found = quality.quarantine_bad_receipts(receipts_df(spark, rows))
+    assert {tuple(r) for r in found.collect()} == {
+        ("Z-0", "bad_token", "9" * 25),
+        ("Z-2", "bad_token", "x1"),
+        ("Z-3", "bad_token", "9" * 25),
+        ("Z-3", "empty_basket", None),
+        ("Z-4", "empty_basket", None),
+        ("Z-5", "empty_basket", None),
+    }
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "as array<bigint>" in plan
