@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from basketlens.operators import collaborative, families, recommend, sequences
+from basketlens.operators import collaborative, families, recommend, scoring, sequences
 from basketlens.plans import jobs
 from basketlens.session import stored
 
@@ -95,3 +95,19 @@ def test_groups_of_random_links_have_no_negative_modularity(spark):
         inside[group[a]] += weight * (group[a] == group[b])
     assert len(rows) == 16
     assert sum(inside[g] / total - (degree[g] / 2 / total) ** 2 for g in degree) > 0
+
+
+def test_slabs_follow_the_edges_not_the_square_of_the_products(spark, monkeypatch):
+    # A made-up chain of 600 products, each bought with the next one.
+    chain = [(i, i + 1) for i in range(600)]
+    edges = spark.createDataFrame(
+        [(a, b, 2, 0.5) for pair in chain for a, b in (pair, pair[::-1])],
+        "base_product_id long, product_id long, support long, confidence double",
+    )
+    items = spark.createDataFrame([("ann", 7), ("ann", 9), ("bob", 0), ("cat", 9999)], "customer_id string, product_id long")
+    loaded = []
+    load = scoring.edge_slab
+    monkeypatch.setattr(scoring, "edge_slab", lambda *args: loaded.append(args[-1]) or load(*args))
+    found = recommend.customer_recommendations(items, edges, block_rows=2000).collect()
+    assert sorted(map(tuple, found)) == [("ann", 1, 8, 4, 1.0), ("ann", 2, 6, 2, 0.5), ("ann", 3, 10, 2, 0.5), ("bob", 1, 1, 2, 0.5)]
+    assert loaded == [0, 1]
