@@ -30,9 +30,22 @@ MAGIC = b"TIDB"
 _SLOTS = 1024  # contexts that a block's tables tell apart, for each order
 _COUNT_BITS, _TOTAL_BITS = 20, 24  # order-0 frequencies add up to 2^20, all shares to 16 times that
 # Sixteenths of the probability that go to a context's prediction, by its recent hits.
-_SHARES = np.array([0, 1, 3, 5, 6, 7, 7, 7], np.int64)
+_SHARES = np.array([0, 1, 3, 5, 6, 7, 7, 7], np.int32)
 _TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 _WORD = np.uint64(16)
+_SMALL_ID = 1 << 20  # up to here ids are counted in an array, without sorting
+_STEPS = 32  # ids of each block whose shares the encoder works out at once
+
+
+def _ranked(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ids in order, the rank of every id among them, and how often each occurs."""
+    if not len(ids) or ids.max() > _SMALL_ID:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    rank = np.zeros(len(counts), np.int32)
+    rank[symbols] = np.arange(len(symbols))
+    return symbols, rank[ids], counts[symbols]
 
 
 def _frequencies(counts: np.ndarray) -> np.ndarray:
@@ -43,44 +56,62 @@ def _frequencies(counts: np.ndarray) -> np.ndarray:
     return scaled
 
 
-class _Model:
-    """Predictions and shares for the next id of each block; ids are ranks in the chunk's id list."""
+def _choose(condition: np.ndarray, yes: np.ndarray, no: np.ndarray) -> np.ndarray:
+    """``np.where`` for 32-bit integers, by masks: conditions that change at random slow down its branches."""
+    return no ^ ((yes ^ no) & -condition.astype(np.int32))
+
+
+def _contexts(ids: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Table slots of the contexts that end in ``ids``: first those of order 1, then of order 2."""
+    mixed = ids.astype(np.uint32) * np.uint32(0x9E3779B1) + last.astype(np.uint32) * np.uint32(0x85EBCA6B)
+    return np.stack([ids & (_SLOTS - 1), ((mixed >> np.uint32(7)) & np.uint32(_SLOTS - 1)).astype(np.int32)])
+
+
+class _Followers:
+    """What followed each context of every block, for both orders at once; ids are ranks in the chunk's id list.
+
+    An entry holds the id that is expected next and, in its last three bits, its recent hits.
+    """
 
     def __init__(self, blocks: int):
-        self.base = np.arange(blocks, dtype=np.int64) * _SLOTS
-        self.tables = [np.zeros(blocks * _SLOTS, np.int32) for _ in range(2)]
-        self.last = np.zeros(blocks, np.int64)
-        self.context = [self.base, self.base]
-        self._look()
-
-    def _look(self) -> None:
-        self.entries = [table[at] for table, at in zip(self.tables, self.context, strict=True)]
-        self.guess = [entry >> 3 for entry in self.entries]
-        sixteenths = [_SHARES[entry & 7] for entry in self.entries]
-        self.rest = 16 - sixteenths[0] - sixteenths[1]
-        self.share = [x << _COUNT_BITS for x in sixteenths]
-
-    def update(self, ids: np.ndarray) -> None:
-        for table, at, entry, guess in zip(self.tables, self.context, self.entries, self.guess, strict=True):
-            hits = entry & 7
-            right = guess == ids
-            table[at] = np.where(right, entry + (hits < 7), np.where(hits > 2, entry - 2, (ids << 3) + 1))
-        mixed = (ids * 0x9E3779B1 + self.last * 0x85EBCA6B) >> 7
-        self.context = [self.base + ids % _SLOTS, self.base + mixed % _SLOTS]
-        self.last = ids
-        self._look()
-
-
-def _shift(low, size, move) -> None:
-    """Give out or take in 16-bit words until every block has enough precision again."""
+        self.base = np.arange(2 * blocks, dtype=np.int64).reshape(2, blocks) * _SLOTS
+        self.table = np.zeros(2 * blocks * _SLOTS, np.int32)
+        self.at = self.base
+        self.entries = np.zeros((2, blocks), np.int32)
+
+    def update(self, ids: np.ndarray, contexts: np.ndarray) -> None:
+        """Learn that ``ids`` came next, and look up what is expected after ``contexts``."""
+        hits = self.entries & 7
+        wrong = _choose(hits > 2, self.entries - 2, (ids << 3) + 1)
+        self.table[self.at] = _choose(self.entries >> 3 == ids, self.entries + (hits < 7), wrong)
+        self.at = self.base + contexts
+        self.entries = self.table.take(self.at)
+
+
+def _shares(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids that ``entries`` expect, the shares they get, and the sixteenths left to order 0."""
+    sixteenths = _SHARES.take(entries & 7)
+    return entries >> 3, sixteenths << _COUNT_BITS, 16 - sixteenths[0] - sixteenths[1]
+
+
+def _narrow(low, size, start, width, move) -> None:
+    """Narrow the range of every block to the share of its next id, then give out or take in
+    16-bit words until each has enough precision again."""
+    size >>= np.uint64(_TOTAL_BITS)
+    low += size * start.astype(np.uint64)
+    size *= width.astype(np.uint64)
+    due = None  # all blocks at first, then those that have just moved
     while True:
-        settled = (low ^ (low + size)) < _TOP
-        tight = ~settled & (size < _BOTTOM)
-        due = np.flatnonzero(settled | tight)
-        if not len(due):
+        some_low, some_size = (low, size) if due is None else (low[due], size[due])
+        settled = (some_low ^ (some_low + some_size)) < _TOP
+        tight = (some_size < _BOTTOM) & ~settled
+        found = np.flatnonzero(settled | tight)
+        if not len(found):
             return
         if tight.any():
-            size[tight] = (~low[tight] + np.uint64(1)) & (_BOTTOM - np.uint64(1))
+            cut = np.flatnonzero(tight) if due is None else due[tight]
+            size[cut] = (~low[cut] + np.uint64(1)) & (_BOTTOM - np.uint64(1))
+        due = found if due is None else due[found]
         move(due)
         low[due] <<= _WORD
         size[due] <<= _WORD
@@ -89,20 +120,21 @@ def _shift(low, size, move) -> None:
 def encode_ids(ids: np.ndarray) -> bytes:
     """Compress a one-dimensional array of ids from 0 to 2^32 - 1 (at most 2^19 different ones)."""
     ids = np.ascontiguousarray(ids, "<u4")
-    symbols, ranks, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    symbols, ranks, counts = _ranked(ids)
     tables = COUNTS.pack(len(ids), len(symbols))
     if not len(ids):
         return HEADER.pack(MAGIC, zlib.crc32(tables)) + tables
     if len(symbols) > 1 << (_COUNT_BITS - 1):
         raise ValueError("a chunk has too many different ids")
     frequency = _frequencies(counts)
-    before = np.cumsum(frequency) - frequency
+    before = (np.cumsum(frequency) - frequency).astype(np.int32)
+    frequency = frequency.astype(np.int32)
     blocks = -(-len(ids) // BLOCK)
-    steps = np.zeros(blocks * BLOCK, np.int64)
+    steps = np.zeros(blocks * BLOCK, np.int32)
     steps[: len(ids)] = ranks
-    steps = np.ascontiguousarray(steps.reshape(blocks, BLOCK).T)
+    steps = np.ascontiguousarray(steps.reshape(blocks, BLOCK).T)[: min(len(ids), BLOCK)]
 
-    model = _Model(blocks)
+    followers = _Followers(blocks)
     low, size = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
     words, filled = np.zeros((blocks, 3 * BLOCK + 4), "<u2"), np.zeros(blocks, np.int64)
 
@@ -110,16 +142,20 @@ def encode_ids(ids: np.ndarray) -> bytes:
         words[due, filled[due]] = low[due] >> np.uint64(48)
         filled[due] += 1
 
-    for x in steps[: min(len(ids), BLOCK)]:
-        start, width = model.rest * before[x], model.rest * frequency[x]
-        for guess, share in zip(model.guess, model.share, strict=True):
-            start += share * (guess < x)
-            width += share * (guess == x)
-        size >>= np.uint64(_TOTAL_BITS)
-        low += size * start.astype(np.uint64)
-        size *= width.astype(np.uint64)
-        _shift(low, size, give)
-        model.update(x)
+    last = np.zeros(blocks, np.int32)
+    for at in range(0, len(steps), _STEPS):
+        some = steps[at : at + _STEPS]
+        contexts = _contexts(some, np.vstack([last, some[:-1]]))
+        entries = np.empty((2, *some.shape), np.int32)
+        for i, x in enumerate(some):
+            entries[:, i] = followers.entries
+            followers.update(x, contexts[:, i])
+        last = some[-1]
+        guess, share, rest = _shares(entries)
+        start = rest * before.take(some) + (share * (guess < some)).sum(0, np.int32)
+        width = rest * frequency.take(some) + (share * (guess == some)).sum(0, np.int32)
+        for i in range(len(some)):
+            _narrow(low, size, start[i], width[i], give)
     for _ in range(4):
         give(np.arange(blocks))
         low <<= _WORD
@@ -158,10 +194,11 @@ def recover_ids(data: bytes) -> tuple[np.ndarray, list[int]]:
     words = np.zeros(filled.sum() + 4, np.uint64)
     coded = data[at + 8 * blocks : at + 8 * blocks + 2 * int(filled.sum())]
     words[: len(coded) // 2] = np.frombuffer(coded, "<u2", len(coded) // 2)
-    bounds = np.r_[0, np.cumsum(frequency.astype(np.int64))]
-    of_count = np.repeat(np.arange(n_symbols), frequency)
+    frequency = frequency.astype(np.int32)
+    before = (np.cumsum(frequency) - frequency).astype(np.int32)
+    of_count = np.repeat(np.arange(n_symbols, dtype=np.int32), frequency)
 
-    model = _Model(blocks)
+    followers, last = _Followers(blocks), np.zeros(blocks, np.int32)
     low, size = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
     code, place = np.zeros(blocks, np.uint64), np.cumsum(filled) - filled
 
@@ -171,32 +208,27 @@ def recover_ids(data: bytes) -> tuple[np.ndarray, list[int]]:
 
     for _ in range(4):
         take(np.arange(blocks))
-    steps = np.zeros((BLOCK, blocks), np.int64)
+    steps = np.zeros((BLOCK, blocks), np.int32)
     for step in steps[: min(n_ids, BLOCK)]:
-        size >>= np.uint64(_TOTAL_BITS)
-        value = np.minimum((code - low) // size, np.uint64((1 << _TOTAL_BITS) - 1)).astype(np.int64)
-        # The smaller guess is met first on the scale; what lies past a guess is moved back by its share.
-        swap = model.guess[0] > model.guess[1]
-        rest = model.rest
-        first, second = np.where(swap, model.guess[::-1], model.guess)
-        share, share2 = np.where(swap, model.share[::-1], model.share)
-        past = value >= rest * bounds[first + 1] + share
-        in_first = ~past & (value >= rest * bounds[first])
-        moved = value - share * past
-        past2 = past & (moved >= rest * bounds[second + 1] + share2)
-        in_second = past & ~past2 & (moved >= rest * bounds[second])
-        x = of_count[np.minimum((moved - share2 * past2) // rest, len(of_count) - 1)]
-        x = np.where(in_first, first, np.where(in_second, second, x))
+        value = np.minimum((code - low) // (size >> np.uint64(_TOTAL_BITS)), np.uint64((1 << _TOTAL_BITS) - 1)).astype(np.int32)
+        guess, share, rest = _shares(followers.entries)
+        other, other_share = guess[::-1], share[::-1]
+        # Where the ranges of both guesses start and end.
+        start = rest * before.take(guess) + other_share * (other < guess)
+        end = start + rest * frequency.take(guess) + share + other_share * (other == guess)
+        past = value >= end
+        inside = (value >= start) & ~past
+        moved = value - share[0] * past[0] - share[1] * past[1]
+        x = of_count.take(moved // rest, mode="clip")
+        x = _choose(inside[0], guess[0], _choose(inside[1], guess[1], x))
         step[:] = x
 
-        start, width = rest * bounds[x], rest * (bounds[x + 1] - bounds[x])
-        for guess, part in zip(model.guess, model.share, strict=True):
-            start += part * (guess < x)
-            width += part * (guess == x)
-        low += size * start.astype(np.uint64)
-        size *= width.astype(np.uint64)
-        _shift(low, size, take)
-        model.update(x)
+        below, equal = share * (guess < x), share * (guess == x)
+        start = rest * before.take(x) + below[0] + below[1]
+        width = rest * frequency.take(x) + equal[0] + equal[1]
+        _narrow(low, size, start, width, take)
+        followers.update(x, _contexts(x, last))
+        last = x
     ids = symbols[steps.T.reshape(-1)[:n_ids]]
     found = [zlib.crc32(np.ascontiguousarray(ids[i : i + BLOCK])) for i in range(0, n_ids, BLOCK)]
     return ids, np.flatnonzero(np.array(found) != sums).tolist()

@@ -53,6 +53,10 @@ class PieceEncoder:
             and not config.get("normalizer")
         )
         self.special = [token["content"] for token in config.get("added_tokens") or []]
+        # Byte-level tokens have one character for each of their bytes.
+        vocabulary = self.tokenizer.get_vocab() if self.by_piece else {}
+        self.token_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -60,6 +64,21 @@ class PieceEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(x.ids)}I", *x.ids) for x in found]
 
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece. They are encoded as one text, which is much quicker, and its ids
+        are dealt out by their bytes."""
+        text = "".join(pieces)
+        if any(token in text for token in self.special):
+            return self._whole(pieces)  # joining has made a special string that no piece holds
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.cumsum(list(map(len, pieces if text.isascii() else map(str.encode, pieces))))
+        token_ends = np.cumsum(self.token_bytes[ids])
+        cuts = np.searchsorted(token_ends, ends)
+        if not len(ids) or token_ends[-1] != ends[-1] or (token_ends[cuts] != ends).any():
+            return self._whole(pieces)  # a character that the tokenizer leaves out or can't tell
+        data, cuts = ids.tobytes(), (4 * cuts + 4).tolist()
+        return [data[start:end] for start, end in zip([0, *cuts], cuts)]
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         if not self.by_piece or any(token in text for token in self.special):
@@ -70,8 +89,12 @@ class PieceEncoder:
         new = set(pieces).difference(self.known)
         again = new & self.older.keys()
         self.known.update((piece, self.older[piece]) for piece in again)
-        if unmet := list(new - again):
-            self.known.update(zip(unmet, self._whole(unmet), strict=True))
+        unmet = new - again
+        # The first piece may lack white space before it, and the last may be nothing else.
+        if alone := list(unmet & {*pieces[:1], *pieces[-1:]}):
+            self.known.update(zip(alone, self._whole(alone), strict=True))
+        if joined := list(unmet.difference(alone)):
+            self.known.update(zip(joined, self._pieces(joined), strict=True))
         return b"".join(map(self.known.__getitem__, pieces))
 
 

@@ -88,6 +88,31 @@ def test_pieces_are_encoded_like_whole_texts():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_new_pieces_are_encoded_together(monkeypatch):
+    with open(queries.tokenizer_file(), encoding="utf-8") as file:
+        encoder = PieceEncoder(file.read())
+    alone, whole = [], encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda texts: alone.extend(texts) or whole(texts))
+    text = "Many  new wörds,\n\nand 漢字 among\tthem, before the last "
+    found = encoder.encode(text)
+    assert sorted(alone) == [" ", "Many"]
+    assert found == whole([text])[0]
+
+
+def test_joined_pieces_make_no_special_string():
+    with open(queries.tokenizer_file(), encoding="utf-8") as file:
+        encoder = PieceEncoder(file.read())
+    encoder.special = [" two three"]
+    assert encoder._pieces([" two", " three"]) == encoder._whole([" two", " three"])
+
+
+def test_chunks_keep_their_format():
+    """Ids above and below the limit of counting in an array give the stored bytes of earlier versions."""
+    ids = np.arange(5000, dtype="<u4") ** 2 % 97
+    assert zlib.crc32(encode_ids(ids)) == 919819646
+    assert zlib.crc32(encode_ids(ids + np.uint32(1 << 30))) == 1044652310
+
+
 def test_token_files_hold_all_documents_in_order(spark, monkeypatch):
     monkeypatch.setattr("basketlens.llm.token_blocks.CHUNK_IDS", 50)
     rows = [(i, text) for i, text in enumerate(TRICKY + [None] + [f"number {i}" for i in range(40)])]
